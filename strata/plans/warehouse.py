@@ -67,6 +67,7 @@ class Warehouse:
             key = fingerprint(spark, [self.source_path(t) for t in SOURCE_TABLES])
             root = shared_root(spark, "strata-warehouse", key)
         self.store = TableStore(spark, root)
+        self._tables: dict[tuple[str, str], DataFrame] = {}
 
     # ------------------------------------------------------------------ sources
 
@@ -202,13 +203,16 @@ class Warehouse:
         if table == FACT:
             df = self.spark.read.parquet(self.store.path(f"{FACT_CHAIN[state]}/{FACT}"))
             return df.select(*star.FACT_COLUMNS)
-        if table in SNAPSHOT_TABLES:
-            df = self.store.read(self._snapshot_name(state, table))
-        else:
-            chain = STATE_CHAIN[state]
-            df = self.spark.read.parquet(self.store.path(table)) \
-                     .filter(F.col("load").isin(chain)).drop("load")
-        return df.drop(ACTION)
+        key = (state, table)
+        if key not in self._tables:
+            if table in SNAPSHOT_TABLES:
+                df = self.store.read(self._snapshot_name(state, table))
+            else:
+                chain = STATE_CHAIN[state]
+                df = self.spark.read.parquet(self.store.path(table)) \
+                         .filter(F.col("load").isin(chain)).drop("load")
+            self._tables[key] = df.drop(ACTION)
+        return self._tables[key]
 
     def _write(self, state: str, table: str, df: DataFrame) -> dict:
         """Write one step's result and return its change counts."""
@@ -235,6 +239,8 @@ class Warehouse:
 
     def step(self, state: str, table: str, build) -> DataFrame:
         """Run one load step unless its output is already written; log its outcome."""
+        if (state, table) in self._tables:
+            return self._tables[(state, table)]
         if not self.is_written(state, table):
             try:
                 counts = self._write(state, table, build())
