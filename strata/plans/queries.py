@@ -45,8 +45,10 @@ def _union(parts):
     return dq.union_all(parts)
 
 
-SYSTEM_OF_TABLE = F.when(F.col("source_table") == spec.SOURCE_TABLE["offline"], "offline") \
-    .when(F.col("source_table") == spec.SOURCE_TABLE["online"], "online")
+def _system_of_table():
+    """'offline' or 'online' from a mapped row's source table."""
+    return F.when(F.col("source_table") == spec.SOURCE_TABLE["offline"], "offline") \
+        .when(F.col("source_table") == spec.SOURCE_TABLE["online"], "online")
 
 
 # ---------------------------------------------------------------- landing
@@ -499,7 +501,7 @@ def recon_row_counts(spark, d):
                        .agg(F.count(F.lit(1)).alias("rows"))))
     for layer, t in (("mapping", "mapping_transactions"), ("nf", "nf_transactions"),
                      ("fact", FACT)):
-        layers.append((layer, wh.table("one", t).select(SYSTEM_OF_TABLE.alias("source_system"))
+        layers.append((layer, wh.table("one", t).select(_system_of_table().alias("source_system"))
                        .groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))))
     order = {name: i for i, (name, _df) in enumerate(layers)}
     chans = spark.createDataFrame([("offline",), ("online",)], "source_system string")
