@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.merge import ACTION
@@ -53,6 +53,9 @@ SNAPSHOT_TABLES = {"nf_customers", "nf_products", "nf_employees_scd", "dim_custo
 STATE_CHAIN = {"one": ["one"], "b1": ["b1"], "b2": ["b1", "b2"]}
 STATE_BATCH = {"one": None, "b1": 1, "b2": 2}
 FACT_CHAIN = {"one": "one", "b1": "inc", "b2": "inc"}
+ACTIONS = ("insert", "update", "close", "open", "keep")
+# Part of the warehouse folder name: a change in table layout or load rules starts afresh.
+LAYOUT_VERSION = "w3"
 
 
 class Warehouse:
@@ -65,7 +68,7 @@ class Warehouse:
         self.run_ts = run_ts
         if root is None:
             key = fingerprint(spark, [self.source_path(t) for t in SOURCE_TABLES])
-            root = shared_root(spark, "strata-warehouse", key)
+            root = shared_root(spark, "strata-warehouse", f"{LAYOUT_VERSION}-{key}")
         self.store = TableStore(spark, root)
         self._tables: dict[tuple[str, str], DataFrame] = {}
 
@@ -134,7 +137,8 @@ class Warehouse:
                     F.col("rows").alias("rows_read"),
                     F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
                     F.lit("DONE").alias("status")))
-            outcomes = self.store.write("ingest/file_outcomes", parts[0].unionByName(parts[1]))
+            self.store.write("ingest/file_outcomes", parts[0].unionByName(parts[1]))
+            outcomes = self.store.read("ingest/file_outcomes")
             self._register(outcomes)
             self._record_batch(outcomes, start)
         return self.store.read("ingest/file_outcomes")
@@ -215,15 +219,20 @@ class Warehouse:
         return self._tables[key]
 
     def _write(self, state: str, table: str, df: DataFrame) -> dict:
-        """Write one step's result and return its change counts."""
+        """Write one step's result and return its change counts.
+
+        The counts are collected as metrics of the write itself (``observe``), so no
+        second pass over the table is needed.
+        """
+        if table not in SNAPSHOT_TABLES:
+            df = df.filter(F.col(ACTION) == "insert")
+        obs = Observation(f"{state}_{table}")
+        df = df.observe(obs, *[F.count_if(F.col(ACTION) == a).alias(a) for a in ACTIONS])
         if table in SNAPSHOT_TABLES:
-            written = self.store.write(self._snapshot_name(state, table), df)
+            self.store.write(self._snapshot_name(state, table), df)
         else:
-            new = df.filter(F.col(ACTION) == "insert")
-            written = self.store.write(self._increment_name(state, table), new)
-        counts = {r[ACTION]: r["n"] for r in
-                  written.groupBy(ACTION).agg(F.count(F.lit(1)).alias("n")).collect()}
-        return counts
+            self.store.write(self._increment_name(state, table), df)
+        return {a: n for a, n in obs.get.items() if n}
 
     def _log(self, state: str, table: str, counts: dict | None, error: str | None = None):
         ins = counts.get("insert", 0) + counts.get("open", 0) if counts else 0
@@ -387,6 +396,9 @@ class Warehouse:
 
     def fact(self, state: str, months: DataFrame | None = None) -> DataFrame:
         """Build (first load) or rebuild the touched months (later loads) of the fact."""
+        chain = STATE_CHAIN[state]
+        if len(chain) > 1:
+            self.fact(chain[-2])
         dims = self.dimensions(state)
         nf = self.normalized(state)
         done = f"{FACT_CHAIN[state]}/{FACT}.done.{state}"

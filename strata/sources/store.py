@@ -69,12 +69,11 @@ class TableStore:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None) -> None:
         w = df.write.mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
