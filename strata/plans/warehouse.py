@@ -95,8 +95,12 @@ class Warehouse:
 
     # ------------------------------------------------------------------- ingest
 
+    def intake_table(self) -> DataFrame:
+        """The intake decision of this delivery, written once (one row per file)."""
+        return self.store.materialize("ingest/intake", self.intake)
+
     def admitted(self, channel: str, batch: int | None = None) -> DataFrame:
-        files = self.intake().filter(F.col("admitted") & (F.col("source_system") == channel))
+        files = self.intake_table().filter(F.col("admitted") & (F.col("source_system") == channel))
         if batch is not None:
             frag = [f for f, b, _t in spec.BATCH_OF_FILE if b == batch][0]
             files = files.filter(F.col("file_name").contains(frag))

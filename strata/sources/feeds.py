@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.joins import join_checked
+from strata.operators.merge import cut_lineage
 
-# Rows per ordering chunk: numbering windows never hold more than this many rows.
-CHUNK_ROWS = 1 << 20
+# Rows per ordering chunk: numbering windows never hold more than this many rows, and
+# the raw table is written by many tasks even when one file holds most of the rows.
+CHUNK_ROWS = 1 << 15
 
 
 def text_schema(columns: list[str]) -> T.StructType:
@@ -63,6 +65,7 @@ def with_row_numbers(feed: DataFrame, out: str = "source_row_num",
               .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))) \
                     .drop("_n")
+    offsets = cut_lineage(offsets)
     numbered = join_checked(feed, offsets, ["file_name", "_path", "_chunk"], "inner",
                             max_broadcast_rows)
     rank = F.row_number().over(Window.partitionBy("file_name", "_path", "_chunk").orderBy("_pos"))
@@ -105,9 +108,7 @@ def raw_rows(feed: DataFrame, admitted: DataFrame, columns: list[str], run_ts: d
              batch_rules) -> DataFrame:
     """Rows of admitted files, copied unchanged, with batch, load type, file name, load time
     and row number. ``admitted`` has a ``file_name`` column of admitted files."""
-    feed = feed.join(F.broadcast(admitted.select("file_name").distinct()), "file_name",
-                     "left_semi") if admitted.count() <= 1_000_000 else \
-        feed.join(admitted.select("file_name").distinct(), "file_name", "left_semi")
+    feed = join_checked(feed, admitted.select("file_name").distinct(), "file_name", "left_semi")
     numbered = with_row_numbers(feed)
     bid, lt = batch_of_file("file_name", batch_rules)
     ts = F.lit(run_ts).cast("timestamp_ntz")
