@@ -46,31 +46,40 @@ def token_text(c) -> Column:
     return blank_to_na(F.replace(F.lower(F.trim(_col(c))), F.lit(" "), F.lit("_")))
 
 
+def _day_month_year(t: Column, hour: Column, minute: Column) -> Column:
+    """A TIMESTAMP_NTZ from 'dd?MM?yyyy' text, or NULL for an impossible date or time.
+
+    The parts are taken by position and checked by ``try_make_timestamp_ntz``, so no
+    date formatter runs per row and nothing raises.
+    """
+    return F.try_make_timestamp_ntz(
+        F.substring(t, 7, 4).cast("int"), F.substring(t, 4, 2).cast("int"),
+        F.substring(t, 1, 2).cast("int"), hour, minute, F.lit(0).cast("decimal(16,6)"))
+
+
 def parse_date(c, shapes=DATE_SHAPES) -> Column:
     """A DATE from text of one of the accepted shapes, else NULL."""
     t = F.trim(_col(c))
-    out = F
-    for shape, fmt in shapes:
-        out = out.when(t.rlike(shape), F.try_to_date(t, fmt))
-    return out.otherwise(F.lit(None).cast("date"))
+    shape = F.lit(False)
+    for pattern, _fmt in shapes:
+        shape = shape | t.rlike(pattern)
+    value = _day_month_year(t, F.lit(0), F.lit(0)).cast("date")
+    return F.when(shape, value).otherwise(F.lit(None).cast("date"))
 
 
 def parse_timestamp(c, shapes=TIMESTAMP_SHAPES) -> Column:
     """A TIMESTAMP_NTZ from 'day-month-year hour:minute' text, else NULL.
 
-    The date part is parsed strictly, the clock part must be a real time of day, and the
-    value is built without any time-zone conversion.
+    The date must exist, the clock part must be a real time of day, and the value is built
+    without any time-zone conversion.
     """
     t = F.trim(_col(c))
-    out = F
-    for shape, fmt in shapes:
-        d = F.try_to_date(F.substring(t, 1, 10), fmt)
-        ts = F.try_make_timestamp_ntz(
-            F.year(d), F.month(d), F.dayofmonth(d),
-            F.substring(t, 12, 2).cast("int"), F.substring(t, 15, 2).cast("int"),
-            F.lit(0).cast("decimal(16,6)"))
-        out = out.when(t.rlike(shape), ts)
-    return out.otherwise(F.lit(None).cast("timestamp_ntz"))
+    shape = F.lit(False)
+    for pattern, _fmt in shapes:
+        shape = shape | t.rlike(pattern)
+    value = _day_month_year(t, F.substring(t, 12, 2).cast("int"),
+                            F.substring(t, 15, 2).cast("int"))
+    return F.when(shape, value).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
 def parse_int(c, signed: bool) -> Column:
