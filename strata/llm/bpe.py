@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 
 from strata.llm.texts import map_texts
 
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
+# larger pieces than usual: their words repeat more
+PIECE_BYTES = 6 << 20
 
 
 def default_tokenizer() -> str:
@@ -60,13 +62,18 @@ class WordTable:
             self._clear()
             new = words
         if new:
-            encoded = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in new]
+            # many words in one call; offsets tell which word an id belongs to
+            ids, ends = [self.ids], [self.starts]
+            for i in range(0, len(new), 1000):
+                part = new[i:i + 1000]
+                encoded = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
+                at = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+                begins = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+                ends.append(ends[-1][-1] + np.searchsorted(at, begins))
+                ids.append(np.array(encoded.ids, np.uint32))
             first = len(self.rows)
             self.rows.update(zip(new, range(first, first + len(new)), strict=True))
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, lengths.sum())
-            self.ids = np.append(self.ids, flat)
+            self.ids, self.starts = np.concatenate(ids), np.concatenate(ends)
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,10 +81,14 @@ class WordTable:
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         bounds = split.offsets.to_numpy()
         words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-        rows = self._rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        lengths = self.starts[rows + 1] - self.starts[rows]
+        rows = self._rows(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # a small table of the words at hand first, then every place where they stand
+        starts, lengths = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
+        ids = self.ids[gather(starts, lengths)]
+        starts, codes = np.cumsum(lengths) - lengths, words.indices.to_numpy()
+        lengths = lengths[codes]
         before = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[gather(self.starts[rows], lengths)], before[bounds - bounds[0]]
+        return ids[gather(starts[codes], lengths)], before[bounds - bounds[0]]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of several id sequences: their pieces, joined by spaces."""
@@ -102,7 +113,8 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))}
 
-    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>")
+    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>",
+                     most=PIECE_BYTES)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -125,7 +137,7 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
                                           np.frombuffer(bounds, np.int32)[:batch.num_rows + 1])}
 
     return map_texts(docs.select("doc_id", "text"), run, "doc_id long, n_tokens long, "
-                     "ids_sha256 string, decoded_sha256 string")
+                     "ids_sha256 string, decoded_sha256 string", most=PIECE_BYTES)
 
 
 def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:

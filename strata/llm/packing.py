@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import default_tokenizer, word_table
+from strata.llm.bpe import PIECE_BYTES, default_tokenizer, word_table
 from strata.llm.texts import map_texts, shared_folder
 
 LENGTH = 2048
@@ -95,7 +95,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH,
                 "doc_tokens": pa.array(out["tokens"], pa.int64())}
 
     return map_texts(docs.select("doc_id", "text"), run, "doc_id long, start long, length long, "
-                     "ids_crc32 long, doc_tokens long")
+                     "ids_crc32 long, doc_tokens long", most=PIECE_BYTES)
 
 
 def pack(pieces: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:

@@ -127,11 +127,11 @@ def pieces(batch: pa.RecordBatch, text: str, most: int = PIECE_BYTES) -> Iterato
 
 
 def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str,
-              text: str = "text") -> DataFrame:
+              text: str = "text", most: int = PIECE_BYTES) -> DataFrame:
     """Apply ``fn`` to pieces of the rows; it returns the columns of ``schema``, in that order."""
     def run(batches):
         for batch in batches:
-            for piece in pieces(batch, text):
+            for piece in pieces(batch, text, most):
                 columns = fn(piece)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()],
                                                  list(columns))
