@@ -39,8 +39,9 @@ ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising b
 _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
-                  re.S)
+# Comments, declarations, tags, and tags that are broken off or miss a quotation mark.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[/a-zA-Z!?][^>]*(?:>|\Z)""", re.S | re.X)
 _MARKING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？؟،]")
 

@@ -24,6 +24,7 @@ MOST_REPEATED_PERCENT = 30
 CENTRAL_SHARE = 0.75
 STEPS = 4
 LEAST_GROUP = 200
+PARTS = 16
 # Squared distance beyond which a text is an outlier, in units where the typical text has the
 # median of a chi-square distribution. Statistics of real text have long tails, so it is wide.
 FARTHEST = 200.0
@@ -110,6 +111,12 @@ def _invert(frames):
         yield pd.DataFrame({"stratum": frame["stratum"], "centre": centres, "inverse": inverses})
 
 
+def _join_strata(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join facts that hold one row per stratum; a large stratum is spread over ``PARTS``."""
+    spread = facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(spread, ["stratum", "part"])
+
+
 def outlier_distances(rows: DataFrame) -> DataFrame:
     """Add ``distance`` to rows with a ``stratum`` and a statistic vector ``v``.
 
@@ -123,23 +130,24 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
         "stratum", F.array(*[F.col(f"q{i}")[1] for i in range(SIZE)]).alias("centre"),
         F.array(*[1 / (spread[i] * spread[i]) if i == j else F.lit(0.0)
                   for i in range(SIZE) for j in range(SIZE)]).alias("inverse"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(PARTS)).cast("int"))
     for _ in range(STEPS):
-        measured = rows.join(fitted, "stratum").select("stratum", "v", _distance().alias("distance"))
+        measured = _join_strata(rows, fitted).select("stratum", "part", "v", _distance().alias("distance"))
         limit = measured.groupBy("stratum").agg(
             F.percentile_approx("distance", CENTRAL_SHARE, 2000).alias("limit"))
-        sums = (measured.join(limit, "stratum").filter("distance <= limit").groupBy("stratum")
+        sums = (_join_strata(measured, limit).filter("distance <= limit").groupBy("stratum")
                 .agg(F.count("*").alias("n"), *[F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(SIZE)],
                      *[F.sum(F.col("v")[i] * F.col("v")[j]).alias(f"p{i}_{j}") for i, j in _PAIRS])
                 .select("stratum", "n", F.array(*[f"s{i}" for i in range(SIZE)]).alias("sums"),
                         F.array(*[f"p{i}_{j}" for i, j in _PAIRS]).alias("products")))
         fitted = sums.mapInPandas(
             _invert, "stratum string, centre array<double>, inverse array<double>").checkpoint()
-    measured = rows.join(fitted, "stratum").withColumn("distance", _distance())
+    measured = _join_strata(rows, fitted).withColumn("distance", _distance())
     typical = measured.groupBy("stratum").agg(F.percentile_approx("distance", 0.5, 2000).alias("typical"))
     # 6.35 is the median of the chi-square distribution with seven degrees of freedom
-    return (measured.join(typical, "stratum")
+    return (_join_strata(measured, typical)
             .withColumn("distance", F.col("distance") * 6.35 / F.greatest("typical", F.lit(1.0)))
-            .drop("centre", "inverse", "typical"))
+            .drop("centre", "inverse", "typical", "part"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
