@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import NON_WORD, Words, bounded_sample, map_texts, share
+from strata.llm.texts import NON_WORD, Words, bounded_sample, map_texts, runs, share
 
 BUCKETS = 1 << 16
+FEATURES = 4
 PER_LANGUAGE = 2000
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
@@ -116,16 +117,16 @@ def fit(texts: pa.Array, languages: list[str]) -> LanguageModel:
     """Learn word scores of the languages given, one per text; no texts give only ``und``."""
     names = sorted(set(languages))
     own = np.array([names.index(x) for x in languages], np.int64)
-    words = Words(texts, NON_WORD)
-    label = own[words.texts_of_words()] if names else np.zeros(0, np.int64)
-    features = _features(words)
     counts = np.full((BUCKETS, len(names)), 0.5)
-    for i in range(features.shape[1]):
-        counts += np.bincount(features[:, i] * len(names) + label,
-                              minlength=BUCKETS * len(names)).reshape(BUCKETS, -1)
-    weights = np.log(counts / counts.sum(axis=0, keepdims=True)) / features.shape[1]
     scripts = np.zeros((SCRIPTS.max() + 1, len(names)))
-    np.add.at(scripts, (_scripts(words), label), 1)
+    for at, run in runs(texts) if names else ():
+        words = Words(run, NON_WORD)
+        label = own[at + words.texts_of_words()]
+        for column in _features(words).T:
+            counts += np.bincount(column * len(names) + label,
+                                  minlength=BUCKETS * len(names)).reshape(BUCKETS, -1)
+        np.add.at(scripts, (_scripts(words), label), 1)
+    weights = np.log(counts / counts.sum(axis=0, keepdims=True)) / FEATURES
     written_in = scripts >= 0.01 * np.maximum(scripts.sum(axis=0), 1)
     return LanguageModel(names, weights.astype(np.float32), written_in)
 

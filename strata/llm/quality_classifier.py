@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import SPACES, Words, filter_texts, labelled_texts, map_texts, mix, share
+from strata.llm.texts import SPACES, Words, filter_texts, labelled_texts, map_texts, mix, runs, share
 
 BUCKETS = 1 << 18
 PER_CLASS = 4000
@@ -93,8 +93,11 @@ def fit(texts: pa.Array, labels: np.ndarray, cost: float = 0.1, epochs: int = 12
     """
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(BUCKETS, np.float32), 1.0, 1.0, 30.0)
-    grams, offsets = _buckets(texts)
-    rows = [np.unique(grams[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    rows: list[np.ndarray] = []
+    for _, run in runs(texts):
+        grams, offsets = _buckets(run)
+        rows += [np.unique(grams[a:b]).astype(np.int32)
+                 for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     order = np.random.default_rng(7).permutation(len(rows))
     held = order[:len(rows) // 5] if len(rows) >= 50 else order
     used = order[len(rows) // 5:] if len(rows) >= 50 else order

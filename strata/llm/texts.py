@@ -126,6 +126,14 @@ def pieces(batch: pa.RecordBatch, text: str, most: int = PIECE_BYTES) -> Iterato
         at = to
 
 
+def runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Cut an array of texts likewise; yields where each run begins, and the run."""
+    at = 0
+    for piece in pieces(pa.record_batch([texts], ["text"]), "text"):
+        yield at, piece.column(0)
+        at += len(piece)
+
+
 def map_texts(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str,
               text: str = "text", most: int = PIECE_BYTES) -> DataFrame:
     """Apply ``fn`` to pieces of the rows; it returns the columns of ``schema``, in that order."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import NON_WORD, Words, filter_texts, labelled_texts, map_texts, share
+from strata.llm.texts import NON_WORD, Words, filter_texts, labelled_texts, map_texts, runs, share
 
 BUCKETS = 1 << 18
 PER_CLASS = 4000
@@ -80,24 +80,32 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 150, rate: float = 0.
     weights, bias = np.zeros(BUCKETS), PLAIN
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(weights.astype(np.float32), -30.0)
-    s = Sentences(texts)
     toxic = labels == 1
-    lengths = np.diff(np.append(s.first_word, len(s.features)))
-    sentence = np.repeat(np.arange(len(lengths)), lengths * s.features.shape[1])
-    bucket = s.features.reshape(-1)
-    once = np.unique(s.text[sentence] * BUCKETS + bucket)
-    toxic_texts = np.bincount(once[toxic[once // BUCKETS]] % BUCKETS, minlength=BUCKETS)
-    clean_texts = np.bincount(once[~toxic[once // BUCKETS]] % BUCKETS, minlength=BUCKETS)
-    telling = ((toxic_texts >= max(least_texts, toxic.sum() / 200))
-               & (toxic_texts / toxic.sum() > 2 * clean_texts / (~toxic).sum()))
-    used = telling[bucket]
-    sentence, bucket = sentence[used], bucket[used]
+    found = np.zeros((2, BUCKETS), np.int64)  # clean and toxic texts with each feature
+    for at, run in runs(texts):
+        s = Sentences(run)
+        once = np.unique(np.repeat(s.words.texts_of_words(), s.features.shape[1]) * BUCKETS
+                         + s.features.reshape(-1))
+        kind = labels[at + once // BUCKETS]
+        found += np.bincount(kind * BUCKETS + once % BUCKETS, minlength=2 * BUCKETS).reshape(2, -1)
+    telling = ((found[1] >= max(least_texts, toxic.sum() / 200))
+               & (found[1] / toxic.sum() > 2 * found[0] / (~toxic).sum()))
+    sentences, buckets, owners, count = [], [], [], 0
+    for at, run in runs(texts):
+        s = Sentences(run)
+        lengths = np.diff(np.append(s.first_word, len(s.features)))
+        word, column = np.nonzero(telling[s.features])
+        sentences.append(count + np.repeat(np.arange(len(lengths)), lengths)[word])
+        buckets.append(s.features[word, column])
+        owners.append(at + s.text)
+        count += len(lengths)
+    sentence, bucket, text = map(np.concatenate, (sentences, buckets, owners))
     seen = np.full(BUCKETS, 1e-2)
     for _ in range(epochs):
-        logits = np.bincount(sentence, weights=weights[bucket], minlength=len(lengths)) + bias
+        logits = np.bincount(sentence, weights=weights[bucket], minlength=count) + bias
         p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
-        total = np.bincount(s.text, weights=np.logaddexp(0, logits), minlength=len(labels))[s.text]
-        slope = np.where(toxic[s.text], -p / np.expm1(np.clip(total, 1e-9, 50)), p)
+        total = np.bincount(text, weights=np.logaddexp(0, logits), minlength=len(labels))[text]
+        slope = np.where(toxic[text], -p / np.expm1(np.clip(total, 1e-9, 50)), p)
         gradient = np.bincount(bucket, weights=slope[sentence], minlength=BUCKETS)
         gradient[telling] += sparsity
         seen += gradient ** 2
