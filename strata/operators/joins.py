@@ -1,33 +1,14 @@
-"""Join helpers that keep big joins shuffle-safe.
-
-* ``join_checked`` broadcasts the right side only after counting it, and falls back to a
-  shuffled join when it is larger than the limit.
-* ``spread_sentinels`` rewrites join keys that can never match (such as the 'n.a.' sentinel,
-  which half of all sale lines carry) into distinct values, so they neither pile up in one
-  shuffle partition nor match anything.
-"""
+"""Join keys that never match, spread so that they do not pile up in one shuffle partition."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rows of a right side that may be broadcast: only narrow key/id projections are broadcast,
-# so a million rows stay well under a hundred megabytes.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 # Prefix that no real key starts with; keys rewritten by spread_sentinels carry it.
 _SPREAD_PREFIX = "\u0000unmatched#"
 
 
-def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``right`` only when its counted size is within the limit."""
-    if right.count() <= max_broadcast_rows:
-        right = F.broadcast(right)
-    return left.join(right, on, how)
-
-
 def spread_sentinels(key: Column, sentinels, salt: Column, numeric: bool = False) -> Column:
     """A join key where sentinel values become unique, never-matching values.
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked, spread_sentinels
+from strata.operators.joins import spread_sentinels
+from strata.sources.store import checkpoint_folder
 
 ACTION = "_action"
 SALT_BUCKETS = 16
@@ -103,11 +104,9 @@ def survive(df: DataFrame, keys: list[str], order: list, order_names: list[str]
 # ------------------------------------------------------------ surrogate keys (G4)
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder (or persist when none is configured)."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Checkpoint to the shared folder, so that a lost executor cannot change what was numbered."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], id_col: str, start_after=0,
@@ -153,8 +152,7 @@ def max_id(df: DataFrame, id_col: str) -> DataFrame:
 # ------------------------------------------------------------------ lookup (G5)
 
 def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, dim_id: str, out: str,
-           sentinels=(), salt: str | None = None,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           sentinels=(), salt: str | None = None) -> DataFrame:
     """Swap a business key for a surrogate id, or -1 when nothing matches.
 
     Keys listed in ``sentinels`` are known never to match a real member; they are spread
@@ -165,7 +163,7 @@ def lookup(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, dim_id: s
     if sentinels and salt:
         numeric = not isinstance(df.schema[left_key].dataType, T.StringType)
         key = spread_sentinels(key, sentinels, F.col(salt), numeric=numeric)
-    j = join_checked(df.withColumn("_lk", key), d, "_lk", "left", max_broadcast_rows)
+    j = df.withColumn("_lk", key).join(d, "_lk", "left")
     return j.drop("_lk").withColumn(out, F.coalesce(F.col(out), F.lit(-1).cast("long")))
 
 

@@ -60,11 +60,6 @@ def in_range(df: DataFrame, bounds: dict[str, tuple]) -> DataFrame:
     return long_form(df.agg(*aggs), list(bounds), "column_name", ["violations"])
 
 
-def not_future(df: DataFrame, col: str, limit) -> Column:
-    """Aggregate: rows whose value is after ``limit``."""
-    return F.count_if(F.col(col) > F.lit(limit))
-
-
 def ordered(df: DataFrame, start: str, end: str) -> Column:
     """Aggregate: rows that end before they start (NULLs pass)."""
     return F.count_if(F.col(end) < F.col(start))
@@ -85,22 +80,21 @@ def max_length(df: DataFrame, cols: list[str], n: int) -> DataFrame:
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose foreign key has no parent row."""
-    p = parent.select(F.col(pk).alias("_pk")).distinct()
-    return child.join(p, child[fk] == p["_pk"], "left_anti")
+    """One row with ``orphans``: child rows whose foreign key has no parent row.
+
+    Rows are counted per key first, so the join sees each key once however common it is.
+    """
+    keys = child.groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
+    p = parent.select(F.col(pk).alias("_pk"))
+    return keys.join(p, F.col("_fk") == F.col("_pk"), "left_anti").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphans"))
 
 
 def orphan_counts(child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row: for each foreign key, child rows without a parent.
-
-    Each parent side is reduced to its distinct keys and left-joined; one aggregation then
-    counts all foreign keys together.
-    """
-    df = child.select(*parents.keys())
-    for fk, (parent, pk) in parents.items():
-        p = parent.select(F.col(pk).alias(f"_p_{fk}"), F.lit(True).alias(f"_hit_{fk}")).distinct()
-        df = df.join(p, df[fk] == p[f"_p_{fk}"], "left").drop(f"_p_{fk}")
-    return df.agg(*[F.count_if(F.col(f"_hit_{fk}").isNull()).alias(fk) for fk in parents])
+    """One row: for each foreign key, child rows without a parent."""
+    counts = [orphans(child, fk, parent, pk).withColumnRenamed("orphans", fk)
+              for fk, (parent, pk) in parents.items()]
+    return reduce(lambda a, b: a.crossJoin(b), counts)  # one row each
 
 
 def missing(up: DataFrame, down: DataFrame, on: list[str]) -> DataFrame:

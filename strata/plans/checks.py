@@ -101,6 +101,10 @@ FOREIGN_KEYS = [(c, fk, p, pk) for c, fk, p, pk in q.NF_RELATIONS] + \
     [(FACT, "transaction_date_sk", "dim_dates", "date_surr_id")]
 
 
+# Text columns that may be longer than the usual limit.
+LONGER = {"website_address": 250, "product_src_id": 255}
+
+
 def constraint_report(spark: SparkSession, d: str, max_len: int = 100) -> DataFrame:
     """Primary key, not-null, length and foreign-key violations of every warehouse table."""
     wh = q.warehouse(spark, d)
@@ -122,16 +126,17 @@ def constraint_report(spark: SparkSession, d: str, max_len: int = 100) -> DataFr
         text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"
                 and f.name != "row_sig"]
         if text:
-            lens = df.agg(*[F.count_if(F.length(c) > max_len).alias(f"v__{c}") for c in text])
+            lens = df.agg(*[F.count_if(F.length(c) > LONGER.get(c, max_len)).alias(f"v__{c}")
+                             for c in text])
             parts.append(dq.long_form(lens, text, "columns", ["v"]).select(
                 F.lit(t).alias("table_name"), F.lit("max_length").alias("constraint_type"),
                 "columns", F.col("v").cast("long").alias("violations")))
     for child, fk, parent, pk in FOREIGN_KEYS:
         n = dq.orphans(wh.table("one", child), fk, wh.table("one", parent), pk)
-        parts.append(n.agg(F.count(F.lit(1)).alias("v")).select(
+        parts.append(n.select(
             F.lit(child).alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
             F.lit(f"{fk}->{parent}.{pk}").alias("columns"),
-            F.col("v").cast("long").alias("violations")))
+            F.col("orphans").cast("long").alias("violations")))
     out = dq.union_all(parts)
     return out.withColumn("result", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
 

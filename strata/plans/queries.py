@@ -454,7 +454,7 @@ def dq_orphans(spark, d):
     parts = []
     for child, fk, parent, pk in NF_RELATIONS:
         n = dq.orphans(_one(spark, d, child), fk, _one(spark, d, parent), pk)
-        parts.append(n.agg(F.count(F.lit(1)).alias("orphans")).select(
+        parts.append(n.select(
             F.lit(child).alias("child_table"), F.lit(fk).alias("fk_column"), "orphans"))
     return _union(parts)
 
@@ -858,8 +858,18 @@ def scoped_latest(spark, d, k: int = 20):
 # ---------------------------------------------------------------- analytics
 
 def daily_sales_latest(spark, d, n: int = 31):
-    """Total sales per day for the latest 31 sale dates of the fact."""
+    """Total sales per day for the latest 31 sale dates of the fact.
+
+    Months are read from the newest back until they hold enough dates; older ones are not.
+    """
     fact = _one(spark, d, FACT)
+    months = sorted((r[0] for r in fact.select("txn_month").distinct().collect()), reverse=True)
+    take = 2
+    while take < len(months) and fact.filter(F.col("txn_month") >= months[take - 1]) \
+            .select("transaction_date").distinct().count() < n:
+        take *= 2
+    if months:
+        fact = fact.filter(F.col("txn_month") >= months[min(take, len(months)) - 1])
     g = fact.groupBy("transaction_date").agg(F.sum("total_sales").cast("decimal(38,2)")
                                              .alias("sales"))
     return g.orderBy(F.col("transaction_date").desc()).limit(n)

@@ -258,7 +258,7 @@ class Warehouse:
             try:
                 counts = self._write(state, table, build())
             except Exception as exc:
-                self._log(state, table, None, error=str(exc)[:1000])
+                self._log(state, table, None, error=str(exc))
                 raise
             self._log(state, table, counts)
         return self.table(state, table)
@@ -417,7 +417,7 @@ class Warehouse:
                 replace_months(self.spark, rows, path, chosen, first)
                 after = self._month_rows(path, chosen)
             except Exception as exc:
-                self._log(state, FACT, None, error=str(exc)[:1000])
+                self._log(state, FACT, None, error=str(exc))
                 raise
             self._log(state, FACT, {"insert": max(after - before, 0)})
             self.store.write(done, self.spark.createDataFrame([(state,)], "state string"))
@@ -465,7 +465,8 @@ def replace_months(spark: SparkSession, rows: DataFrame, path: str,
     A chosen month without rows is overwritten with an empty partition, so it is cleared
     rather than left with stale lines.
     """
-    w = rows.repartition("txn_month").write.partitionBy("txn_month") \
+    # a large month is split over several tasks and files
+    w = rows.hint("rebalance", "txn_month").write.partitionBy("txn_month") \
             .option("partitionOverwriteMode", "dynamic")
     w.mode("overwrite").parquet(path)
     if months is None:

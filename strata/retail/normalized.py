@@ -298,8 +298,10 @@ LOOKUPS = [
     # (mapping key, 3NF table, 3NF key, 3NF id, output id, never-matching sentinels)
     ("store_src_id", "nf_stores", "store_src_id", "store_id", "store_id", [NA]),
     ("customer_src_id", "nf_customers", "customer_src_id", "customer_id", "customer_id", []),
-    ("promotion_src_id", "nf_promotions", "promotion_src_id", "promotion_id", "promotion_id", []),
-    ("delivery_src_id", "nf_deliveries", "delivery_src_id", "delivery_id", "delivery_id", []),
+    ("promotion_src_id", "nf_promotions", "promotion_src_id", "promotion_id", "promotion_id",
+     ["n.a.-n.a."]),
+    ("delivery_src_id", "nf_deliveries", "delivery_src_id", "delivery_id", "delivery_id",
+     ["n.a.-n.a."]),
     ("product_src_id", "nf_products", "product_src_id", "product_id", "product_id", []),
     ("engagement_id_nk", "nf_engagements", "engagement_src_id", "engagement_id",
      "engagement_id", [NA]),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.calendar import calendar_days, unknown_day
-from strata.operators.joins import join_checked, spread_sentinels
+from strata.operators.joins import spread_sentinels
 from strata.operators.merge import ACTION, absent, insert_new, lookup, scd1, seed_unknown
 from strata.retail import spec
 
@@ -274,5 +274,5 @@ def _employee_key(t: DataFrame, emp_keys: DataFrame) -> DataFrame:
     k = emp_keys.select(F.col("employee_id").alias("_lk"),
                         F.col("employee_src_id").alias("_emp_key"))
     key = spread_sentinels(F.col("employee_id"), [-1], F.col("row_sig"), numeric=True)
-    j = join_checked(t.withColumn("_lk", key), k, "_lk", "left")
+    j = t.withColumn("_lk", key).join(k, "_lk", "left")
     return j.drop("_lk").withColumn("_emp_key", F.coalesce("_emp_key", F.lit(NA)))

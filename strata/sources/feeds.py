@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import join_checked
 from strata.operators.merge import cut_lineage
 
 # Rows per ordering chunk: numbering windows never hold more than this many rows, and
@@ -52,8 +51,7 @@ def read_feed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         F.monotonically_increasing_id().alias("_pos"))
 
 
-def with_row_numbers(feed: DataFrame, out: str = "source_row_num",
-                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def with_row_numbers(feed: DataFrame, out: str = "source_row_num") -> DataFrame:
     """1-based position of each row within its delivered file, in stored order.
 
     Rows are counted per (file, path, chunk); chunk offsets come from a window over those
@@ -66,8 +64,7 @@ def with_row_numbers(feed: DataFrame, out: str = "source_row_num",
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))) \
                     .drop("_n")
     offsets = cut_lineage(offsets)
-    numbered = join_checked(feed, offsets, ["file_name", "_path", "_chunk"], "inner",
-                            max_broadcast_rows)
+    numbered = feed.join(offsets, ["file_name", "_path", "_chunk"])
     rank = F.row_number().over(Window.partitionBy("file_name", "_path", "_chunk").orderBy("_pos"))
     return numbered.withColumn(out, (F.col("_offset") + rank).cast("long")) \
                    .drop("_offset", "_path", "_chunk", "_pos")
@@ -108,7 +105,7 @@ def raw_rows(feed: DataFrame, admitted: DataFrame, columns: list[str], run_ts: d
              batch_rules) -> DataFrame:
     """Rows of admitted files, copied unchanged, with batch, load type, file name, load time
     and row number. ``admitted`` has a ``file_name`` column of admitted files."""
-    feed = join_checked(feed, admitted.select("file_name").distinct(), "file_name", "left_semi")
+    feed = feed.join(admitted.select("file_name").distinct(), "file_name", "left_semi")
     numbered = with_row_numbers(feed)
     bid, lt = batch_of_file("file_name", batch_rules)
     ts = F.lit(run_ts).cast("timestamp_ntz")

@@ -9,23 +9,33 @@ steps. Reading a written table back also cuts the lineage between layers.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_root(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint location.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints, which all executors must share.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory); falls back to the
-    SQL warehouse directory, which is shared storage on a cluster as well.
+    This is the one that the session names in ``spark.checkpoint.dir``. Where it names none, a
+    local session gets a new temporary folder; on a cluster that is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    base = base.rstrip("/")
-    return "/".join([base, *parts]) if parts else base
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def shared_root(spark: SparkSession, *parts: str) -> str:
+    """A folder under the shared checkpoint location, the same for every session that names it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
