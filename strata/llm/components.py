@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import shared_folder
+from strata.sources.store import checkpoint_folder
 
 
 def forest(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ def components(edges: DataFrame) -> DataFrame:
     until every component is one star. Only minimums are aggregated, so a node with very many
     neighbours needs no memory for them. Each round is written to the checkpoint folder.
     """
-    shared_folder(edges.sparkSession)
+    checkpoint_folder(edges.sparkSession)
 
     def settled(e: DataFrame) -> tuple[DataFrame, tuple]:
         e = e.distinct().checkpoint()

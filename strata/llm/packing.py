@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import PIECE_BYTES, default_tokenizer, word_table
-from strata.llm.texts import map_texts, shared_folder
+from strata.llm.texts import map_texts
+from strata.sources.store import checkpoint_folder
 
 LENGTH = 2048
 END_ID = 1
@@ -105,7 +106,7 @@ def pack(pieces: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS)
     no task grows with the corpus; a group leaves about one window part empty. Repeated rows
     are packed each, a null doc_id is a value like others, an empty table gives no rows.
     """
-    shared_folder(pieces.sparkSession)
+    checkpoint_folder(pieces.sparkSession)
     pieces = pieces.checkpoint()
     groups = max(1, -(-pieces.count() // group_rows))
     columns = pieces.columns

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import NON_WORD, SPACES, Words, map_texts, mix, shared_folder
+from strata.llm.texts import NON_WORD, SPACES, Words, map_texts, mix
+from strata.sources.store import checkpoint_folder
 
 WINDOW = 8
 LEAST_WORDS = 20
@@ -160,7 +161,7 @@ def judge(docs: DataFrame) -> DataFrame:
     languages and sources are values like others, null and empty texts fail, repeated rows are
     judged each. Columns besides doc_id, text, lang and source are ignored.
     """
-    shared_folder(docs.sparkSession)
+    checkpoint_folder(docs.sparkSession)
 
     def run(batch: pa.RecordBatch) -> dict:
         return ({"doc_id": batch.column("doc_id"), "lang": batch.column("lang"),

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components, forest
-from strata.llm.texts import map_texts, shared_folder
+from strata.llm.texts import map_texts
+from strata.sources.store import checkpoint_folder
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -110,7 +111,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     once however many documents have them. Null and empty texts have fingerprint zero. Rows
     with a null doc_id link like others but do not name a component, unless all are null.
     """
-    shared_folder(docs.sparkSession)
+    checkpoint_folder(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     keyed = distinct.select(F.explode(_index_keys(most_bits)).alias("key"), "fingerprint")
