@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import packing, quality_classifier, simhash, toxicity
 from strata.llm.bpe import default_tokenizer
-from strata.llm.texts import shared_folder
+from strata.sources.store import checkpoint_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, with a new folder for each run's tables."""
-    shared_folder(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
