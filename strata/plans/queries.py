@@ -270,7 +270,7 @@ def fact_month_rebuild(spark, d, month: str = REBUILD_MONTH):
     dims = {t: wh.table("one", t) for t in DIM_TABLES}
     months = spark.createDataFrame([(month,)], "txn_month string")
     rows = star.fact_rows(nf, dims, wh.run_ts, months)
-    replace_months(spark, rows, wh.store.path(f"one/{FACT}"), months, first=False)
+    replace_months(rows, wh.store.path(f"{FACT}/load=one"), months)
     return wh.table("one", FACT).filter(F.col("txn_month") == month)
 
 
@@ -292,6 +292,14 @@ def warehouse_incremental_load(spark, d):
         F.coalesce("closed_rows", F.lit(0)).alias("rows_closed"))
 
 
+def batch_replay_noop(spark, d):
+    """Rows per table after the incremental files load a second time, and what that changed."""
+    wh = warehouse(spark, d)
+    return wh.table_rows("replay").join(wh.change_counts("replay"), "table_name").select(
+        "table_name", "rows", F.col("inserted_rows").alias("rows_inserted"),
+        F.col("updated_rows").alias("rows_updated"), F.col("closed_rows").alias("rows_closed"))
+
+
 def fact_incremental_months(spark, d):
     """Months the increment touched (late sales included), rebuilt, with their row counts."""
     wh = warehouse(spark, d)

@@ -1,48 +1,47 @@
 """Restarting a stopped ingest-and-load run.
 
 Every step of ``Warehouse`` writes its table and Spark's commit marker; a restart skips the
-steps whose marker exists and reruns the rest, so a run stopped after any step completes as
+steps whose marker exists and reruns the rest, so a run stopped before any write completes as
 if it had never stopped and no file is loaded twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.warehouse import Warehouse
+from strata.sources.store import TableStore
 
 
-class StopRequested(RuntimeError):
-    """Raised to stop a run after a given number of new steps."""
+class StopRequested(BaseException):
+    """Ends a run the way a kill does: no step handles it or logs it as a failure."""
 
 
-class StoppingWarehouse(Warehouse):
-    """A warehouse run that stops after ``stop_after`` newly written steps."""
+class StoppingStore(TableStore):
+    """A table store whose run ends when it asks for one write more than ``writes``."""
 
-    def __init__(self, *args, stop_after: int | None = None, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.stop_after = stop_after
-        self.steps_done = 0
+    def __init__(self, spark: SparkSession, root: str, writes: int):
+        super().__init__(spark, root)
+        self.writes = writes
 
-    def step(self, state, table, build):
-        fresh = not self.is_written(state, table)
-        out = super().step(state, table, build)
-        if fresh:
-            self.steps_done += 1
-            if self.stop_after is not None and self.steps_done >= self.stop_after:
-                raise StopRequested(f"stopped after {state}/{table}")
-        return out
+    def write(self, name, df, mode="overwrite", partition_by=None):
+        if self.writes == 0:
+            raise StopRequested(f"stopped before writing {name}")
+        self.writes -= 1
+        super().write(name, df, mode, partition_by)
 
 
-def interrupted_run(spark: SparkSession, tables_dir: str, stop_after: int = 12) -> DataFrame:
-    """Run ingest and the single-load warehouse, stop it midway, restart it to completion.
+def interrupted_run(spark: SparkSession, tables_dir: str, writes: int = 30) -> DataFrame:
+    """Run ingest and the single-load warehouse, stop it after some writes, restart it to completion.
 
-    Returns the clean rows per admitted file of the finished run.
+    Each call works in a new folder. Returns the clean rows per admitted file of the finished run.
     """
-    base = Warehouse(spark, tables_dir)
-    root = base.store.path("resume_trial")
-    first = StoppingWarehouse(spark, tables_dir, root=root, stop_after=stop_after)
+    root = Warehouse(spark, tables_dir).store.path(f"resume_trial/{uuid.uuid4().hex}")
+    first = Warehouse(spark, tables_dir, root=root)
+    first.store = StoppingStore(spark, root, writes)
     try:
         first.ingest()
         first.load("one")

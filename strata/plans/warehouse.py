@@ -5,11 +5,12 @@ Storage layout under the warehouse root::
     ingest/raw_<channel>, ingest/clean_<channel>, ingest/file_registry, ingest/batch_run
     <table>/load=<state>/             insert-only tables: each load writes only its new rows
     <state>/<table>/                  tables with updates (Type 1, Type 2): one snapshot per load
-    <chain>/fct_transactions/txn_month=yyyy-MM/   the fact, month partitions replaced in place
+    fct_transactions/load=<state>/txn_month=yyyy-MM/   the fact: each load writes the months it built
     etl_log/                          append-only audit of every step
 
 A *state* is the warehouse after one load. ``one`` is a single load of all admitted files;
-``b1`` and ``b2`` are the bulk load and the incremental load applied on top of it. Every
+``b1`` and ``b2`` are the bulk load and the incremental load applied on top of it, and
+``replay`` is the incremental load applied once more. Every
 step first checks whether its output was already written, so a stopped run resumes where it
 stopped and the previous state stays readable until a step succeeds.
 """
@@ -17,6 +18,7 @@ stopped and the previous state stays readable until a step succeeds.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,12 +52,11 @@ ALL_TABLES = MAPPING_TABLES + NF_TABLES + DIM_TABLES + [FACT]
 SNAPSHOT_TABLES = {"nf_customers", "nf_products", "nf_employees_scd", "dim_customers",
                    "dim_products", "dim_employees_scd"}
 
-STATE_CHAIN = {"one": ["one"], "b1": ["b1"], "b2": ["b1", "b2"]}
-STATE_BATCH = {"one": None, "b1": 1, "b2": 2}
-FACT_CHAIN = {"one": "one", "b1": "inc", "b2": "inc"}
+STATE_CHAIN = {"one": ["one"], "b1": ["b1"], "b2": ["b1", "b2"], "replay": ["b1", "b2", "replay"]}
+STATE_BATCH = {"one": None, "b1": 1, "b2": 2, "replay": 2}
 ACTIONS = ("insert", "update", "close", "open", "keep")
 # Part of the warehouse folder name: a change in table layout or load rules starts afresh.
-LAYOUT_VERSION = "w3"
+LAYOUT_VERSION = "w4"
 
 
 class Warehouse:
@@ -71,6 +72,7 @@ class Warehouse:
             root = shared_root(spark, "strata-warehouse", f"{LAYOUT_VERSION}-{key}")
         self.store = TableStore(spark, root)
         self._tables: dict[tuple[str, str], DataFrame] = {}
+        self._log_entries: set[tuple[str, str]] | None = None
 
     # ------------------------------------------------------------------ sources
 
@@ -118,36 +120,44 @@ class Warehouse:
             f"ingest/clean_{channel}", lambda: clean_mod.clean_rows(self.raw(channel), channel))
 
     def raw_truncated(self, channel: str) -> DataFrame:
-        """Raw table after loading batch 1, then batch 2 with truncation."""
-        name = f"ingest_truncate/raw_{channel}"
-        if not self.store.is_written(name):
-            self.store.write(name, self.raw_rows(channel, 1), mode="append")
-            self.store.write(name, self.raw_rows(channel, 2), mode="overwrite")
-        return self.store.read(name)
+        """Raw table after loading batch 1, then batch 2 with truncation.
+
+        Each load has its own snapshot, so a stop between the two cannot pass for the end.
+        """
+        for batch in (1, 2):
+            raw = self.store.materialize(f"ingest_truncate/raw_{channel}/batch={batch}",
+                                         lambda batch=batch: self.raw_rows(channel, batch))
+        return raw
 
     def ingest(self) -> DataFrame:
-        """Land both feeds, register every admitted file and record the batch run."""
+        """Land both feeds, register every admitted file and record the batch run.
+
+        Files are registered as IN_PROGRESS before their rows are read. The outcomes are
+        written last: they mark the run as complete, so a stop anywhere before repeats the rest.
+        """
         if not self.store.is_written("ingest/file_outcomes"):
             start = dt.datetime.now()
-            parts = []
-            for ch in CHANNELS:
-                self.clean(ch)
-                files = self.admitted(ch)
-                loaded = self.clean(ch).groupBy(F.col("source_file_name").alias("file_name")) \
-                                       .agg(F.count(F.lit(1)).alias("rows_loaded"))
-                bid, lt = feeds.batch_of_file("file_name", spec.BATCH_OF_FILE)
-                parts.append(files.join(loaded, "file_name", "left").select(
-                    "source_system", "file_name", lt.alias("load_type"),
-                    F.col("rows").alias("rows_read"),
+            files = self.admitted(CHANNELS[0]).unionByName(self.admitted(CHANNELS[1]))
+            _, lt = feeds.batch_of_file("file_name", spec.BATCH_OF_FILE)
+            files = files.select("source_system", "file_name", lt.alias("load_type"),
+                                 F.col("rows").alias("rows_read"))
+            self._register(files.withColumns({"rows_loaded": F.lit(0).cast("long"),
+                                              "status": F.lit("IN_PROGRESS")}))
+            loaded = [self.clean(ch).groupBy(F.col("source_file_name").alias("file_name"))
+                      .agg(F.count(F.lit(1)).alias("rows_loaded"))
+                      .withColumn("source_system", F.lit(ch)) for ch in CHANNELS]
+            outcomes = self.store.materialize("ingest/file_counts", lambda: files.join(
+                loaded[0].unionByName(loaded[1]), ["source_system", "file_name"], "left").select(
+                    "source_system", "file_name", "load_type", "rows_read",
                     F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
                     F.lit("DONE").alias("status")))
-            self.store.write("ingest/file_outcomes", parts[0].unionByName(parts[1]))
-            outcomes = self.store.read("ingest/file_outcomes")
             self._register(outcomes)
             self._record_batch(outcomes, start)
+            self.store.write("ingest/file_outcomes", outcomes)
         return self.store.read("ingest/file_outcomes")
 
     def _register(self, outcomes: DataFrame) -> None:
+        """Write the file registry: the delivered one, with these files as they stand now."""
         reg = self.source("file_registry")
         ts = F.lit(self.run_ts).cast("timestamp_ntz")
         base = reg.agg(F.coalesce(F.max("file_id"), F.lit(0)).alias("_base"))
@@ -159,8 +169,8 @@ class Warehouse:
             F.concat(F.lit("/landing/"), F.col("source_system"), F.lit("/"),
                      F.col("file_name")).alias("file_path"),
             F.lit(None).cast("date").alias("file_period"),
-            F.lit(None).cast("string").alias("file_hash"), "status",
-            ts.alias("arrival_ts"), ts.alias("processed_ts"),
+            F.lit(None).cast("string").alias("file_hash"), "status", ts.alias("arrival_ts"),
+            F.when(F.col("status") == "DONE", ts).alias("processed_ts"),
             F.lit(1).cast("long").alias("batch_id"), "rows_read", "rows_loaded",
             F.lit(None).cast("string").alias("error_message"))
         kept = reg.join(outcomes.select("source_system", "file_name"),
@@ -201,7 +211,7 @@ class Warehouse:
 
     def is_written(self, state: str, table: str) -> bool:
         if table == FACT:
-            return self.store.is_written(f"{FACT_CHAIN[state]}/{FACT}.done.{state}")
+            return self.store.is_written(self._fact_months_name(state))
         if table in SNAPSHOT_TABLES:
             return self.store.is_written(self._snapshot_name(state, table))
         return self.store.is_written(self._increment_name(state, table))
@@ -209,8 +219,7 @@ class Warehouse:
     def table(self, state: str, table: str) -> DataFrame:
         """A warehouse table as it stands after ``state``."""
         if table == FACT:
-            df = self.spark.read.parquet(self.store.path(f"{FACT_CHAIN[state]}/{FACT}"))
-            return df.select(*star.FACT_COLUMNS)
+            return self._fact_table(state)
         key = (state, table)
         if key not in self._tables:
             if table in SNAPSHOT_TABLES:
@@ -222,6 +231,23 @@ class Warehouse:
             self._tables[key] = df.drop(ACTION)
         return self._tables[key]
 
+    def _fact_months_name(self, state: str) -> str:
+        return f"{FACT}_months/load={state}"
+
+    def _fact_table(self, state: str) -> DataFrame:
+        """Each month's lines as the latest load that built the month wrote them."""
+        chain = STATE_CHAIN[state]
+        if len(chain) == 1:
+            df = self.store.read(self._increment_name(state, FACT))
+            return df.select(*star.FACT_COLUMNS)
+        current, rebuilt = F.lit(False), []
+        for load in reversed(chain):
+            current |= (F.col("load") == load) & ~F.col("txn_month").isin(rebuilt)
+            # month names only, as many as the calendar has
+            rebuilt += [r[0] for r in self.store.read(self._fact_months_name(load))
+                        .select("txn_month").collect()]
+        return self.store.read(FACT).filter(current).select(*star.FACT_COLUMNS)
+
     def _write(self, state: str, table: str, df: DataFrame) -> dict:
         """Write one step's result and return its change counts.
 
@@ -261,11 +287,34 @@ class Warehouse:
                 self._log(state, table, None, error=str(exc))
                 raise
             self._log(state, table, counts)
+            self._logged().add((state, table))
+        elif (state, table) not in self._logged():
+            # the run stopped after the table was written and before its log entry
+            self._log(state, table, self._stored_counts(state, table).first().asDict())
+            self._logged().add((state, table))
         return self.table(state, table)
 
+    def _logged(self) -> set[tuple[str, str]]:
+        """The steps with a log entry of success; one entry per load and table."""
+        if self._log_entries is None:
+            found = path_exists(self.spark, self.store.path("etl_log"))
+            self._log_entries = {tuple(r) for r in self.audit_log().filter("status <> 'FAILED'")
+                                 .select("state", "table_name").collect()} if found else set()
+        return self._log_entries
+
+    def _stored_counts(self, state: str, table: str) -> DataFrame:
+        """One row with the changes of a load to a table, counted from what it wrote."""
+        if table == FACT:
+            months = self.store.read(self._fact_months_name(state))
+            return months.agg(F.coalesce(F.sum(F.greatest(F.col("rows") - F.col("rows_before"), F.lit(0))),
+                                         F.lit(0)).alias("insert"),
+                              *[F.lit(0).cast("long").alias(a) for a in ACTIONS[1:]])
+        name = self._snapshot_name if table in SNAPSHOT_TABLES else self._increment_name
+        return self.store.read(name(state, table)).agg(
+            *[F.count_if(F.col(ACTION) == a).alias(a) for a in ACTIONS])
+
     def audit_log(self) -> DataFrame:
-        path = self.store.path("etl_log")
-        return self.spark.read.parquet(path)
+        return self.store.read("etl_log")
 
     # ------------------------------------------------------------------- loads
 
@@ -366,7 +415,8 @@ class Warehouse:
         if state == "one":
             first = nfm.load_employees(self.employee_increment("b1"), None, self.run_ts)
             first = self._cut(first.drop(ACTION), "one/_work_employees_bulk")
-            return nfm.load_employees(self.employee_increment("b2"), first, self.run_ts)
+            both = nfm.load_employees(self.employee_increment("b2"), first, self.run_ts)
+            return both.withColumn(ACTION, F.lit("insert"))
         return nfm.load_employees(self.employee_increment(state),
                                   self._prev(state, "nf_employees_scd"), self.run_ts)
 
@@ -398,39 +448,44 @@ class Warehouse:
         return new.groupBy(F.date_format(F.to_date("transaction_dt"), "yyyy-MM")
                            .alias("txn_month")).agg(F.count(F.lit(1)).alias("new_rows"))
 
-    def fact(self, state: str, months: DataFrame | None = None) -> DataFrame:
-        """Build (first load) or rebuild the touched months (later loads) of the fact."""
+    def fact(self, state: str) -> DataFrame:
+        """Build (first load) or rebuild the touched months (later loads) of the fact.
+
+        A load writes its months beside those of earlier loads. They count from the moment
+        the list of its months is written, so the previous fact stays readable until then.
+        """
         chain = STATE_CHAIN[state]
         if len(chain) > 1:
             self.fact(chain[-2])
         dims = self.dimensions(state)
         nf = self.normalized(state)
-        done = f"{FACT_CHAIN[state]}/{FACT}.done.{state}"
-        path = self.store.path(f"{FACT_CHAIN[state]}/{FACT}")
-        if not self.store.is_written(done):
-            first = len(STATE_CHAIN[state]) == 1
-            chosen = None if first else (months if months is not None
-                                         else self.new_months(state).select("txn_month"))
+        if not self.is_written(state, FACT):
+            path = self.store.path(self._increment_name(state, FACT))
             try:
-                before = 0 if first else self._month_rows(path, chosen)
+                chosen = None if len(chain) == 1 else self.new_months(state).select("txn_month")
                 rows = star.fact_rows(nf, dims, self.run_ts, chosen)
-                replace_months(self.spark, rows, path, chosen, first)
-                after = self._month_rows(path, chosen)
+                write_months(rows, path)
+                self.store.write(self._fact_months_name(state), self._month_counts(state, rows, chosen))
             except Exception as exc:
                 self._log(state, FACT, None, error=str(exc))
                 raise
-            self._log(state, FACT, {"insert": max(after - before, 0)})
-            self.store.write(done, self.spark.createDataFrame([(state,)], "state string"))
+        if (state, FACT) not in self._logged():
+            self._log(state, FACT, self._stored_counts(state, FACT).first().asDict())
+            self._logged().add((state, FACT))
         return self.table(state, FACT)
 
-    def _month_rows(self, path: str, months: DataFrame | None) -> int:
-        if not path_exists(self.spark, path):
-            return 0
-        df = self.spark.read.parquet(path)
-        if months is not None:
-            df = df.join(F.broadcast(months.select("txn_month").distinct()), "txn_month",
-                         "left_semi")
-        return df.count()
+    def _month_counts(self, state: str, rows: DataFrame, chosen: DataFrame | None) -> DataFrame:
+        """Lines of each month that a load built, and before it; a cleared month has none."""
+        def count(df: DataFrame, name: str) -> DataFrame:
+            return df.groupBy("txn_month").agg(F.count(F.lit(1)).alias(name))
+
+        path = self.store.path(self._increment_name(state, FACT))
+        written = count(self.spark.read.schema(rows.schema).parquet(path), "rows")
+        if chosen is None:
+            return written.withColumn("rows_before", F.lit(0).cast("long"))
+        before = count(self.table(STATE_CHAIN[state][-2], FACT), "rows_before")
+        return chosen.distinct().join(written, "txn_month", "left").join(before, "txn_month", "left") \
+                     .fillna(0, ["rows", "rows_before"])
 
     def load(self, state: str) -> None:
         """Run every layer of one load (and the loads before it)."""
@@ -450,30 +505,31 @@ class Warehouse:
         return out
 
     def change_counts(self, state: str) -> DataFrame:
-        """Inserted, updated and closed rows of each table in one load."""
-        self.load(state)
-        log = self.audit_log().filter((F.col("state") == state) & (F.col("status") != "FAILED"))
-        latest = log.groupBy("table_name").agg(F.max("log_ts").alias("log_ts"))
-        return log.join(latest, ["table_name", "log_ts"]).select(
-            "batch_id", "table_name", "inserted_rows", "updated_rows", "closed_rows", "status")
+        """Inserted, updated and closed rows of each table in one load.
 
+        They are counted from what the load stored, so they are right after any restart.
+        """
+        self.load(state)
+        parts = [self._stored_counts(state, t).select(
+            F.lit(STATE_BATCH[state]).cast("long").alias("batch_id"), F.lit(t).alias("table_name"),
+            (F.col("insert") + F.col("open")).alias("inserted_rows"),
+            F.col("update").alias("updated_rows"), F.col("close").alias("closed_rows"))
+            for t in ALL_TABLES]
+        return reduce(DataFrame.unionByName, parts)
 
-def replace_months(spark: SparkSession, rows: DataFrame, path: str,
-                   months: DataFrame | None, first: bool) -> None:
-    """Write fact rows partitioned by month, replacing only the months written.
 
-    A chosen month without rows is overwritten with an empty partition, so it is cleared
-    rather than left with stale lines.
-    """
+def write_months(rows: DataFrame, path: str) -> None:
+    """Write fact rows by month, replacing only the months that have rows."""
     # a large month is split over several tasks and files
-    w = rows.hint("rebalance", "txn_month").write.partitionBy("txn_month") \
-            .option("partitionOverwriteMode", "dynamic")
-    w.mode("overwrite").parquet(path)
-    if months is None:
-        return
-    present = rows.select("txn_month").distinct()
-    empty = months.select("txn_month").distinct().join(present, "txn_month", "left_anti")
+    rows.hint("rebalance", "txn_month").write.partitionBy("txn_month") \
+        .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
+def replace_months(rows: DataFrame, path: str, months: DataFrame) -> None:
+    """Replace the chosen months of a stored fact; one without rows is cleared."""
+    write_months(rows, path)
+    empty = months.select("txn_month").distinct().join(
+        rows.select("txn_month").distinct(), "txn_month", "left_anti")
     for r in empty.collect():
         rows.drop("txn_month").limit(0).write.mode("overwrite").parquet(
             f"{path}/txn_month={r['txn_month']}")
-

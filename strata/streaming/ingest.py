@@ -3,7 +3,8 @@
 * ``stream_ingest`` reads each feed as a stream of arriving files and writes the clean rows
   of every micro-batch to its own epoch folder with overwrite, so a replayed micro-batch
   rewrites the same rows instead of adding them. Progress is checkpointed, so a restart
-  resumes with the next unseen file.
+  resumes with the next unseen file. Rows are numbered by where they are stored, so a
+  delivered file whose rows arrive in several micro-batches gets the numbers of a batch load.
 * ``stream_dedup`` keeps, per row signature, the least sale line ever seen, in streaming
   state that has no watermark and therefore never expires: a late replay can never load
   twice.
@@ -37,10 +38,13 @@ def stream_ingest(wh) -> DataFrame:
     registry = wh.source("file_registry")
     for ch in CHANNELS:
         out = f"{base}/clean_{ch}"
+        landed = feeds.read_feed_table(spark, f"{wh.tables_dir}/{ch}_feed*.parquet", spec.FEED_COLUMNS[ch])
+        wh.store.write(f"stream_ingest/offsets_{ch}", feeds.chunk_offsets(landed))
+        offsets = wh.store.read(f"stream_ingest/offsets_{ch}")
         done = registry.filter((F.col("status") == "DONE") & (F.col("source_system") == ch)) \
                        .select("file_name")
 
-        def write_batch(batch: DataFrame, epoch_id: int, ch=ch, out=out, done=done):
+        def write_batch(batch: DataFrame, epoch_id: int, ch=ch, out=out, done=done, offsets=offsets):
             rows = batch.join(done, "file_name", "left_anti")
             rows = rows.select("file_name", *[F.col(c).cast("string") for c in
                                              spec.FEED_COLUMNS[ch]],
@@ -49,7 +53,7 @@ def stream_ingest(wh) -> DataFrame:
                                .alias("_chunk"), F.col("_metadata.row_index").alias("_pos"))
             files = rows.select("file_name").distinct()
             raw = feeds.raw_rows(rows, files, spec.FEED_COLUMNS[ch], wh.run_ts,
-                                 spec.BATCH_OF_FILE)
+                                 spec.BATCH_OF_FILE, offsets)
             clean = clean_mod.clean_rows(raw, ch)
             clean.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
 
