@@ -58,3 +58,60 @@ def test_redelivered_files_match_multisets(spark, folder):
         assert r.rows_removed == a.sub(b, fill_value=0).clip(lower=0).sum()
         assert r.rows_added == b.sub(a, fill_value=0).clip(lower=0).sum()
         assert r.changed == bool(r.rows_removed + r.rows_added)
+
+
+def test_customer_summary_equals_plain_python(spark, folder):
+    wh = warehouse(spark, folder)
+    got = {r.customer_src_id: r for r in analytics.customer_360(spark, folder).collect()}
+    fact = wh.table("one", analytics.FACT).toPandas()
+    nf = {str(r.customer_id): r.customer_src_id for r in wh.table("one", "nf_customers").collect()}
+    category = {r.product_surr_id: r.product_category for r in wh.table("one", "dim_products").collect()}
+    calls = {r.engagement_surr_id: r.customer_support_calls for r in wh.table("one", "dim_engagements").collect()}
+    customers = [r for r in wh.table("one", "dim_customers").collect() if r.customer_surr_id != -1]
+    assert len(got) == len(customers)
+    for c in customers:
+        r, own = got[nf[str(c.customer_src_id)]], fact[fact.customer_surr_id == c.customer_surr_id]
+        assert r.lines == len(own) and r.return_lines == (own.quantity < 0).sum()
+        assert r.transactions == len(own[["source_system", "transaction_src_id"]].drop_duplicates())
+        assert r.offline_sales + r.online_sales == own.total_sales.sum()
+        assert r.support_calls == sum(calls[e] for e in set(own.engagement_surr_id) - {-1})
+        by_category = own.total_sales.groupby(own.product_surr_id.map(category)).sum()
+        assert r.top_category == (min(by_category.index, key=lambda k: (-by_category[k], k)) if len(own) else None)
+
+
+def test_old_months_move_to_the_archive_once(spark, folder):
+    fact = warehouse(spark, folder).table("one", analytics.FACT).groupBy("txn_month").count().collect()
+    want = {(r.txn_month, "archive" if r.txn_month < "2022-08" else "fact"): r["count"] for r in fact}
+    for _ in range(2):
+        rows = analytics.fact_rolling_window(spark, folder).collect()
+        assert {(r.txn_month, r.location): r.rows for r in rows} == want and len(rows) == len(want)
+
+
+def test_new_months_leave_late_sales_out(spark, folder):
+    rows = analytics.fact_new_months_load(spark, folder).collect()
+    late = warehouse(spark, folder).new_months("b2").collect()
+    loaded = {r.txn_month for r in rows if r.loaded}
+    assert loaded and all(r.missing_rows == 0 and r.missing_sales == 0 for r in rows if r.loaded)
+    assert {r.txn_month: r.missing_rows for r in rows if r.missing_rows} == {
+        r.txn_month: r.new_rows for r in late if r.txn_month not in loaded}
+
+
+def test_unresolved_keys_are_known_and_unmatched(spark, folder):
+    rows = analytics.unresolved_keys(spark, folder).collect()
+    wh = warehouse(spark, folder)
+    keys = {r.row_sig: r for r in wh.table("b2", "mapping_transactions").collect()}
+    want = {}
+    for line in wh.table("b2", "nf_transactions").collect():
+        for entity, (key, _, _, key_id) in analytics.KEYS.items():
+            value = keys[line.row_sig][key]
+            if line[key_id] == -1 and value.replace("n.a.", "").strip("-"):
+                want[entity, value] = want.get((entity, value), 0) + 1
+    assert {(r.entity, r.src_id): r.lines for r in rows} == want
+
+
+def test_corrected_lines_differ_in_an_amount(spark, folder):
+    rows = analytics.corrected_sale_lines(spark, folder).collect()
+    assert rows and len({r.row_sig for r in rows}) == len(rows)
+    for r in rows:
+        assert any(r[f"old_{c}"] != r[f"new_{c}"]
+                   for c in ("quantity", "unit_price", "discount_applied", "total_sales"))

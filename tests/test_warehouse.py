@@ -67,3 +67,12 @@ def test_audit_log_reports_both_batches(spark, folder):
     first = {r.table_name: r for r in log if r.batch_id == 1}
     assert first["mapping_transactions"].inserted_rows > 0
     assert first["mapping_transactions"].status == "SUCCESS"
+
+
+def test_replayed_increment_changes_nothing(spark, folder):
+    rows = q.batch_replay_noop(spark, folder).collect()
+    assert len(rows) == 31 and {(r.rows_inserted, r.rows_updated, r.rows_closed) for r in rows} == {(0, 0, 0)}
+    wh = q.warehouse(spark, folder)
+    for table in ("nf_customers", "nf_employees_scd", "dim_products", "fct_transactions"):
+        before, after = wh.table("b2", table), wh.table("replay", table)
+        assert before.count() == after.count() and after.exceptAll(before).count() == 0
