@@ -41,7 +41,7 @@ def test_stopped_ingest_completes_on_restart(spark, folder, tmp_path, writes):
         assert status.filter("status = 'IN_PROGRESS'").count() == again.intake_table().filter("admitted").count()
     outcomes = again.ingest().collect()
     assert outcomes and all(r.rows_read == r.rows_loaded for r in outcomes)
-    assert again.store.read("ingest/file_registry").filter("status = 'IN_PROGRESS'").count() == 0
+    assert again.store.read("ingest/file_registry").filter("batch_id = 1 and status <> 'DONE'").count() == 0
     assert again.store.read("ingest/batch_run").first().file_count == len(outcomes)
 
 
