@@ -1,27 +1,33 @@
 """Byte-pair encoding of whole texts through a table of distinct words, and decoding.
 
-Texts are split into words at white space, which no token of these vocabularies spans. Each
-distinct word is encoded once, and its ids are joined back to every place where it stands.
-Decoding joins each id with its piece.
+Texts are split into words at white space, which no token of these vocabularies spans. Tasks
+number the distinct words of each run of documents. Equal words of all runs meet in one place,
+are encoded once, and their ids are joined back to the run and from there to every position.
+Decoding joins each id with its piece. ``WordTable`` serves jobs that encode as they go, without
+moving texts or words: it keeps the distinct words that one Python worker has met.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from strata.llm.texts import map_texts
+from strata.llm.texts import pieces
 
 MOST_WORDS = 1_000_000
 # larger pieces than usual: their words repeat more
 PIECE_BYTES = 6 << 20
+RUN_BYTES = 32 << 20
 
 
 def default_tokenizer() -> str:
@@ -35,6 +41,45 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer without truncation and padding, loaded once per Python worker."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def vocabulary(path: str) -> pa.Array:
+    """The piece of each id."""
+    tokenizer = load_tokenizer(path)
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    return pa.array([tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
+
+
+def encode_distinct(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in one array, and the bounds of each word's.
+
+    Many words go into one call; offsets tell which word an id belongs to.
+    """
+    ids, ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    for i in range(0, len(words), 1000):
+        part = words[i:i + 1000]
+        encoded = tokenizer.encode("\n".join(part), add_special_tokens=False)
+        at = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+        begins = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+        ends.append(ends[-1][-1] + np.searchsorted(at, begins))
+        ids.append(np.array(encoded.ids, np.uint32))
+    return np.concatenate(ids), np.concatenate(ends)
+
+
+def decode(vocabulary: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts of several id sequences: each id joined with its piece, then put together by spaces."""
+    found = vocabulary.take(pa.array(ids))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found), " ")
+
+
 class WordTable:
     """The ids of distinct words, filled as texts bring new ones.
 
@@ -43,12 +88,7 @@ class WordTable:
     """
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.pieces = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)],
-                               pa.string())
+        self.tokenizer = load_tokenizer(tokenizer)
         self._clear()
 
     def _clear(self) -> None:
@@ -62,18 +102,11 @@ class WordTable:
             self._clear()
             new = words
         if new:
-            # many words in one call; offsets tell which word an id belongs to
-            ids, ends = [self.ids], [self.starts]
-            for i in range(0, len(new), 1000):
-                part = new[i:i + 1000]
-                encoded = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
-                at = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
-                begins = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
-                ends.append(ends[-1][-1] + np.searchsorted(at, begins))
-                ids.append(np.array(encoded.ids, np.uint32))
+            ids, ends = encode_distinct(self.tokenizer, new)
             first = len(self.rows)
             self.rows.update(zip(new, range(first, first + len(new)), strict=True))
-            self.ids, self.starts = np.concatenate(ids), np.concatenate(ends)
+            self.starts = np.concatenate([self.starts, ends[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,11 +123,6 @@ class WordTable:
         before = np.concatenate([[0], np.cumsum(lengths)])
         return ids[gather(starts[codes], lengths)], before[bounds - bounds[0]]
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The texts of several id sequences: their pieces, joined by spaces."""
-        pieces = self.pieces.take(pa.array(ids))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces), " ")
-
 
 @lru_cache(maxsize=1)
 def word_table(tokenizer: str) -> WordTable:
@@ -102,19 +130,120 @@ def word_table(tokenizer: str) -> WordTable:
     return WordTable(tokenizer)
 
 
+def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Cut a task's documents into runs and number the distinct words of each run.
+
+    Yields the run's key, its doc_ids, the words with their bounds per document as numbers,
+    and the distinct words in the order of these numbers. The key covers the task, the place
+    of the run in it and its words, so two readings of the same rows agree on it.
+    """
+    task, place = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        for piece in pieces(batch, "text", RUN_BYTES):
+            texts = pc.fill_null(piece.column("text").cast(pa.large_string()), "")
+            split = pc.ascii_split_whitespace(texts)
+            bounds = split.offsets.to_numpy()
+            words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
+            key = xxhash.xxh3_64(f"{task} {place} {len(words)} {len(words.dictionary)} ".encode())
+            for buffer in pa.concat_arrays([words.dictionary]).buffers()[1:]:
+                key.update(buffer or b"")
+            place += 1
+            yield (key.intdigest() - (1 << 63), piece.column("doc_id"), words.indices,
+                   bounds - bounds[0], words.dictionary)
+
+
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """One row per document: its run, and its words as numbers within the run."""
+    def run(batches):
+        for key, doc_ids, numbers, bounds, _ in split_words(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(key, pa.int64()), len(doc_ids)), doc_ids,
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), numbers)],
+                ["run", "doc_id", "words"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "run long, doc_id long, words array<int>")
+
+
+def distinct_words(docs: DataFrame) -> DataFrame:
+    """The distinct words of each run, with their numbers in it."""
+    def run(batches):
+        for key, _, _, _, words in split_words(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(key, pa.int64()), len(words)),
+                 pa.array(np.arange(len(words), dtype=np.int32)), words.cast(pa.string())],
+                ["run", "number", "word"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "run long, number int, word string")
+
+
+def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
+    """The ids of each row's word; equal words meet in one task, which encodes them once."""
+    def run(batches):
+        encoder, last, last_ids = load_tokenizer(tokenizer), None, None
+        for batch in batches:
+            found = batch.column("word").dictionary_encode()
+            distinct = found.dictionary.to_pylist()
+            if not distinct:
+                continue
+            # words come sorted, so only a batch's first can be known from the batch before
+            known = distinct[0] == last
+            ids, bounds = encode_distinct(encoder, distinct[known:])
+            if known:
+                ids = np.concatenate([last_ids, ids])
+                bounds = np.concatenate([[0], bounds + len(last_ids)])
+            last, last_ids = distinct[-1], ids[bounds[-2]:]
+            table = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("run"), batch.column("number"), table.take(found.indices)],
+                ["run", "number", "ids"])
+
+    return (words.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(run, "run long, number int, ids array<int>"))
+
+
+def join_ids(docs: DataFrame, tokenizer: str, finish: Callable[[np.ndarray, np.ndarray], dict],
+             schema: str) -> DataFrame:
+    """Encode each distinct word of the corpus once and join its ids back by position.
+
+    ``finish`` makes the columns besides doc_id from the ids of some documents and their
+    bounds. ``docs`` is read twice and must give the same rows in the same order, as files do;
+    otherwise the job fails.
+    """
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        numbers = texts.column("words").combine_chunks()
+        bounds, numbers = numbers.offsets.to_numpy(), numbers.values.to_numpy()
+        order = np.argsort(words.column("number").to_numpy())
+        if len(order) != numbers[bounds[0]:bounds[-1]].max(initial=-1) + 1:
+            raise ValueError("the documents changed between two readings; write them first")
+        table = words.column("ids").combine_chunks().take(pa.array(order))
+        starts, lengths = table.offsets.to_numpy()[:-1], np.diff(table.offsets.to_numpy())
+        ids, parts, at = table.values.to_numpy().astype(np.uint32), [], 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + MOST_WORDS, side="right")) - 1)
+            own = numbers[bounds[at]:bounds[to]]
+            ends = np.concatenate([[0], np.cumsum(lengths[own])])
+            columns = finish(ids[gather(starts[own], lengths[own])], ends[bounds[at:to + 1] - bounds[at]])
+            doc_ids = texts.column("doc_id").slice(at, to - at).combine_chunks()
+            parts.append(pa.table({"doc_id": doc_ids} | columns))
+            at = to
+        return pa.concat_tables(parts) if parts else pa.table(
+            {"doc_id": pa.array([], pa.int64())} | finish(ids[:0], np.zeros(1, np.int64)))
+
+    words = encode_words(distinct_words(docs), tokenizer)
+    return (numbered_texts(docs).groupBy("run").cogroup(words.groupBy("run"))
+            .applyInArrow(run, f"doc_id long, {schema}"))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: doc_id and ids, empty for a null text or one of white space only.
 
     Reads doc_id and text only; repeated rows are encoded each. ``tokenizer`` is a vocabulary
     file that every executor can open.
     """
-    def run(batch: pa.RecordBatch) -> dict:
-        ids, offsets = word_table(tokenizer).encode(batch.column("text"))
-        return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
-            pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))}
+    def run(ids: np.ndarray, bounds: np.ndarray) -> dict:
+        return {"ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))}
 
-    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>",
-                     most=PIECE_BYTES)
+    return join_ids(docs, tokenizer, run, "ids array<int>")
 
 
 def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -127,17 +256,14 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
         return pa.array([hashlib.sha256(data[a:b]).hexdigest()
                          for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string())
 
-    def run(batch: pa.RecordBatch) -> dict:
-        table = word_table(tokenizer)
-        ids, offsets = table.encode(batch.column("text"))
-        _, bounds, data = table.decode(ids, offsets).buffers()
-        return {"doc_id": batch.column("doc_id"), "n_tokens": np.diff(offsets),
-                "ids_sha256": digests(memoryview(ids.astype("<u4").tobytes()), offsets * 4),
+    def run(ids: np.ndarray, bounds: np.ndarray) -> dict:
+        _, ends, data = decode(vocabulary(tokenizer), ids, bounds).buffers()
+        return {"n_tokens": pa.array(np.diff(bounds), pa.int64()),
+                "ids_sha256": digests(memoryview(ids.astype("<u4").tobytes()), bounds * 4),
                 "decoded_sha256": digests(memoryview(data or b""),
-                                          np.frombuffer(bounds, np.int32)[:batch.num_rows + 1])}
+                                          np.frombuffer(ends, np.int32)[:len(bounds)] if ends else bounds)}
 
-    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, n_tokens long, "
-                     "ids_sha256 string, decoded_sha256 string", most=PIECE_BYTES)
+    return join_ids(docs, tokenizer, run, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:

@@ -53,6 +53,22 @@ def test_bpe_equals_the_library(spark):
         assert got[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_bpe_joins_words_across_many_runs(spark):
+    tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
+    rng = random.Random(9)
+    values = ODD + [words(rng, rng.randint(1, 30), "aei") for _ in range(60)]
+    docs = documents(spark, values).unionByName(documents(spark, values[:20])).coalesce(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = bpe.encode_texts(docs, bpe.default_tokenizer()).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert Counter(r.doc_id for r in got) == Counter([*range(len(values)), *range(20)])
+    for r in got:
+        assert r.ids == tokenizer.encode(values[r.doc_id] or "", add_special_tokens=False).ids
+    assert bpe.encode_texts(docs.limit(0), bpe.default_tokenizer()).count() == 0
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = np.random.default_rng(3)
     sizes = np.sort(rng.integers(1, 65, 400))[::-1]
