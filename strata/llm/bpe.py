@@ -18,16 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from strata.llm.texts import pieces
+from strata.llm.texts import Words, pieces
 
 MOST_WORDS = 1_000_000
 # larger pieces than usual: their words repeat more
 PIECE_BYTES = 6 << 20
 RUN_BYTES = 32 << 20
+BUCKETS = 2048
 
 
 def default_tokenizer() -> str:
@@ -109,15 +111,19 @@ class WordTable:
             self.ids = np.concatenate([self.ids, ids])
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and how many each word has."""
+        rows = self._rows(words)
+        lengths = self.starts[rows + 1] - self.starts[rows]
+        return self.ids[gather(self.starts[rows], lengths)], lengths
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's begin; a null text has none."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         bounds = split.offsets.to_numpy()
         words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-        rows = self._rows(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         # a small table of the words at hand first, then every place where they stand
-        starts, lengths = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
-        ids = self.ids[gather(starts, lengths)]
+        ids, lengths = self.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         starts, codes = np.cumsum(lengths) - lengths, words.indices.to_numpy()
         lengths = lengths[codes]
         before = np.concatenate([[0], np.cumsum(lengths)])
@@ -130,12 +136,22 @@ def word_table(tokenizer: str) -> WordTable:
     return WordTable(tokenizer)
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 to 2**32 - 1, compressed for their way between tasks."""
+    return zstandard.compress(numbers.astype("<u4").tobytes())
+
+
+def widen(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), "<u4")
+
+
 def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Cut a task's documents into runs and number the distinct words of each run.
 
-    Yields the run's key, its doc_ids, the words with their bounds per document as numbers,
-    and the distinct words in the order of these numbers. The key covers the task, the place
-    of the run in it and its words, so two readings of the same rows agree on it.
+    Words are numbered by bucket, a share of all possible words. Yields the run's key, its
+    doc_ids, the number of words of each, these words as numbers, the distinct words in the
+    order of their numbers, and the bounds of each bucket in them. The key covers the task, the
+    place of the run in it and its words, so two readings of the same rows agree on it.
     """
     task, place = TaskContext.get().partitionId(), 0
     for batch in batches:
@@ -144,61 +160,64 @@ def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             split = pc.ascii_split_whitespace(texts)
             bounds = split.offsets.to_numpy()
             words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-            key = xxhash.xxh3_64(f"{task} {place} {len(words)} {len(words.dictionary)} ".encode())
-            for buffer in pa.concat_arrays([words.dictionary]).buffers()[1:]:
-                key.update(buffer or b"")
+            hashes = Words(words.dictionary).hashes(lower=False)
+            buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
+            order = np.argsort(buckets, kind="stable")
+            numbers = np.empty(len(order), np.int64)
+            numbers[order] = np.arange(len(order))
+            key = xxhash.xxh3_64_intdigest(hashes[order].tobytes() + f" {task} {place}".encode())
             place += 1
-            yield (key.intdigest() - (1 << 63), piece.column("doc_id"), words.indices,
-                   bounds - bounds[0], words.dictionary)
+            yield (key - (1 << 63), piece.column("doc_id"), np.diff(bounds),
+                   numbers[words.indices.to_numpy()], words.dictionary.take(pa.array(order)),
+                   np.searchsorted(buckets[order], np.arange(BUCKETS + 1)))
 
 
 def numbered_texts(docs: DataFrame) -> DataFrame:
-    """One row per document: its run, and its words as numbers within the run."""
+    """One row per run: its doc_ids, their numbers of words, and the words as numbers."""
     def run(batches):
-        for key, doc_ids, numbers, bounds, _ in split_words(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(key, pa.int64()), len(doc_ids)), doc_ids,
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), numbers)],
-                ["run", "doc_id", "words"])
+        for key, doc_ids, sizes, numbers, words, _ in split_words(batches):
+            yield pa.RecordBatch.from_pylist([{
+                "run": key, "doc_ids": doc_ids.to_pylist(), "sizes": squeeze(sizes),
+                "numbers": squeeze(numbers), "distinct": len(words)}], pa.schema({
+                    "run": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.binary(),
+                    "numbers": pa.binary(), "distinct": pa.int64()}))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "run long, doc_id long, words array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "run long, doc_ids array<long>, sizes binary, numbers binary, distinct long")
 
 
 def distinct_words(docs: DataFrame) -> DataFrame:
-    """The distinct words of each run, with their numbers in it."""
+    """The distinct words of each run, one row per bucket, with line feeds between them."""
     def run(batches):
-        for key, _, _, _, words in split_words(batches):
+        for key, _, _, _, words, bounds in split_words(batches):
+            filled = np.flatnonzero(np.diff(bounds))
+            lists = pa.LargeListArray.from_arrays(pa.array(np.append(bounds[filled], len(words))), words)
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(key, pa.int64()), len(words)),
-                 pa.array(np.arange(len(words), dtype=np.int32)), words.cast(pa.string())],
-                ["run", "number", "word"])
+                [pa.repeat(pa.scalar(key, pa.int64()), len(filled)), pa.array(filled.astype(np.int32)),
+                 pc.binary_join(lists, "\n").cast(pa.string())], ["run", "bucket", "words"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "run long, number int, word string")
+    return docs.select("doc_id", "text").mapInArrow(run, "run long, bucket int, words string")
 
 
 def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """The ids of each row's word; equal words meet in one task, which encodes them once."""
+    """The ids of each row's words, and how many each word has.
+
+    Equal words meet in one task, bucket after bucket, and are encoded once.
+    """
     def run(batches):
-        encoder, last, last_ids = load_tokenizer(tokenizer), None, None
+        table = word_table(tokenizer)
         for batch in batches:
-            found = batch.column("word").dictionary_encode()
-            distinct = found.dictionary.to_pylist()
-            if not distinct:
-                continue
-            # words come sorted, so only a batch's first can be known from the batch before
-            known = distinct[0] == last
-            ids, bounds = encode_distinct(encoder, distinct[known:])
-            if known:
-                ids = np.concatenate([last_ids, ids])
-                bounds = np.concatenate([[0], bounds + len(last_ids)])
-            last, last_ids = distinct[-1], ids[bounds[-2]:]
-            table = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+            ids, sizes = [], []
+            for line in batch.column("words"):
+                own, lengths = table.look_up(line.as_py().split("\n"))
+                ids.append(squeeze(own))
+                sizes.append(squeeze(lengths))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("run"), batch.column("number"), table.take(found.indices)],
-                ["run", "number", "ids"])
+                [batch.column("run"), batch.column("bucket"), pa.array(ids, pa.binary()),
+                 pa.array(sizes, pa.binary())], ["run", "bucket", "ids", "sizes"])
 
-    return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(run, "run long, number int, ids array<int>"))
+    return (words.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(run, "run long, bucket int, ids binary, sizes binary"))
 
 
 def join_ids(docs: DataFrame, tokenizer: str, finish: Callable[[np.ndarray, np.ndarray], dict],
@@ -210,24 +229,24 @@ def join_ids(docs: DataFrame, tokenizer: str, finish: Callable[[np.ndarray, np.n
     otherwise the job fails.
     """
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
-        numbers = texts.column("words").combine_chunks()
-        bounds, numbers = numbers.offsets.to_numpy(), numbers.values.to_numpy()
-        order = np.argsort(words.column("number").to_numpy())
-        if len(order) != numbers[bounds[0]:bounds[-1]].max(initial=-1) + 1:
+        words = words.sort_by("bucket").to_pydict()
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(widen, words["ids"])])
+        lengths = np.concatenate([np.zeros(0, np.int64), *map(widen, words["sizes"])]).astype(np.int64)
+        if texts.column("distinct").to_pylist() != [len(lengths)]:
             raise ValueError("the documents changed between two readings; write them first")
-        table = words.column("ids").combine_chunks().take(pa.array(order))
-        starts, lengths = table.offsets.to_numpy()[:-1], np.diff(table.offsets.to_numpy())
-        ids, parts, at = table.values.to_numpy().astype(np.uint32), [], 0
-        while at < len(texts):
+        starts = np.cumsum(lengths) - lengths
+        doc_ids = texts.column("doc_ids").combine_chunks().flatten()
+        numbers = widen(texts.column("numbers")[0].as_py())
+        bounds = np.concatenate([[0], np.cumsum(widen(texts.column("sizes")[0].as_py()).astype(np.int64))])
+        parts, at = [], 0
+        while at < len(doc_ids):
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + MOST_WORDS, side="right")) - 1)
             own = numbers[bounds[at]:bounds[to]]
             ends = np.concatenate([[0], np.cumsum(lengths[own])])
             columns = finish(ids[gather(starts[own], lengths[own])], ends[bounds[at:to + 1] - bounds[at]])
-            doc_ids = texts.column("doc_id").slice(at, to - at).combine_chunks()
-            parts.append(pa.table({"doc_id": doc_ids} | columns))
+            parts.append(pa.table({"doc_id": doc_ids.slice(at, to - at)} | columns))
             at = to
-        return pa.concat_tables(parts) if parts else pa.table(
-            {"doc_id": pa.array([], pa.int64())} | finish(ids[:0], np.zeros(1, np.int64)))
+        return pa.concat_tables(parts)
 
     words = encode_words(distinct_words(docs), tokenizer)
     return (numbered_texts(docs).groupBy("run").cogroup(words.groupBy("run"))

@@ -65,7 +65,8 @@ class Words:
     def __init__(self, texts: pa.Array, separators: np.ndarray = SPACES):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        bounds = (np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+                  if len(texts) else np.zeros(1, np.int64))
         raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
         self.data = raw[bounds[0]:bounds[-1]]
         self.text_offsets = bounds - bounds[0]
