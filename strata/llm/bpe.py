@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from strata.llm.texts import Words, pieces
+from strata.llm.texts import pieces
 
 MOST_WORDS = 1_000_000
 # larger pieces than usual: their words repeat more
@@ -160,7 +160,8 @@ def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             split = pc.ascii_split_whitespace(texts)
             bounds = split.offsets.to_numpy()
             words = split.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-            hashes = Words(words.dictionary).hashes(lower=False)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()),
+                                 np.uint64, len(words.dictionary))
             buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
             order = np.argsort(buckets, kind="stable")
             numbers = np.empty(len(order), np.int64)
@@ -191,10 +192,11 @@ def distinct_words(docs: DataFrame) -> DataFrame:
     def run(batches):
         for key, _, _, _, words, bounds in split_words(batches):
             filled = np.flatnonzero(np.diff(bounds))
-            lists = pa.LargeListArray.from_arrays(pa.array(np.append(bounds[filled], len(words))), words)
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.append(bounds[filled], len(words)), pa.int32()), words.cast(pa.string()))
             yield pa.RecordBatch.from_arrays(
                 [pa.repeat(pa.scalar(key, pa.int64()), len(filled)), pa.array(filled.astype(np.int32)),
-                 pc.binary_join(lists, "\n").cast(pa.string())], ["run", "bucket", "words"])
+                 pc.binary_join(lists, "\n")], ["run", "bucket", "words"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "run long, bucket int, words string")
 
