@@ -209,11 +209,15 @@ def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches):
         table = word_table(tokenizer)
         for batch in batches:
+            split = pc.split_pattern(batch.column("words"), "\n")
+            found, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+            known, lengths = table.look_up(found.dictionary.to_pylist())
+            starts, numbers = np.cumsum(lengths) - lengths, found.indices.to_numpy()
             ids, sizes = [], []
-            for line in batch.column("words"):
-                own, lengths = table.look_up(line.as_py().split("\n"))
-                ids.append(squeeze(own))
-                sizes.append(squeeze(lengths))
+            for a, b in zip(bounds[:-1] - bounds[0], bounds[1:] - bounds[0], strict=True):
+                own = numbers[a:b]
+                ids.append(squeeze(known[gather(starts[own], lengths[own])]))
+                sizes.append(squeeze(lengths[own]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("run"), batch.column("bucket"), pa.array(ids, pa.binary()),
                  pa.array(sizes, pa.binary())], ["run", "bucket", "ids", "sizes"])
