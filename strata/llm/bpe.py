@@ -263,7 +263,8 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: doc_id and ids, empty for a null text or one of white space only.
 
     Reads doc_id and text only; repeated rows are encoded each. ``tokenizer`` is a vocabulary
-    file that every executor can open.
+    file that every executor can open. ``docs`` is read twice, so it must come from files or a
+    checkpoint.
     """
     def run(ids: np.ndarray, bounds: np.ndarray) -> dict:
         return {"ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))}
