@@ -19,8 +19,10 @@ from strata.llm.texts import NON_WORD, Words, filter_texts, labelled_texts, map_
 BUCKETS = 1 << 18
 PER_CLASS = 4000
 THRESHOLD = 0.7
-# log-odds of a sentence without telling words: low, so that thousands of them stay clean
+# log-odds of a sentence without telling words while fitting: low, but with a slope to learn from
 PLAIN = -9.0
+# log-odds below which a sentence counts as clean and adds nothing to its text's score
+DOUBTFUL = -3.0
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
@@ -62,11 +64,19 @@ class ToxicityModel:
     def sentence_logits(self, sentences: Sentences) -> np.ndarray:
         return sentences.sums(self.weights) + self.bias
 
+    def text_scores(self, sentences: Sentences, logits: np.ndarray) -> np.ndarray:
+        """Probability that each text is toxic, from its sentences' log-odds.
+
+        Only doubtful sentences add up. The tiny odds of plain ones would make any text toxic
+        that is long enough.
+        """
+        added = np.where(logits > DOUBTFUL, np.logaddexp(0, logits), 0)
+        return -np.expm1(-np.bincount(sentences.text, weights=added, minlength=len(sentences.words)))
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that a text is toxic; 0 for a text without words."""
         sentences = Sentences(texts)
-        clean = np.logaddexp(0, self.sentence_logits(sentences))
-        return 1 - np.exp(-np.bincount(sentences.text, weights=clean, minlength=len(texts)))
+        return self.text_scores(sentences, self.sentence_logits(sentences))
 
 
 def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 150, rate: float = 0.5,
@@ -135,7 +145,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         n = len(texts)
         sentences = Sentences(texts)
         logits = shared.value.sentence_logits(sentences)
-        clean = np.bincount(sentences.text, weights=np.logaddexp(0, logits), minlength=n)
         offending = np.flatnonzero(logits > 0)
         worst: list[str | None] = [None] * n
         words = sentences.words
@@ -143,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for i in offending[np.argsort(logits[offending], kind="stable")]:
             a, b = words.starts[sentences.first_word[i]], words.ends[last[i]]
             worst[sentences.text[i]] = words.data[a:b].tobytes().decode("utf-8", "replace")
-        return {"doc_id": batch.column("doc_id"), "score": 1 - np.exp(-clean),
+        return {"doc_id": batch.column("doc_id"), "score": shared.value.text_scores(sentences, logits),
                 "n_offending": np.bincount(sentences.text[offending], minlength=n),
                 "worst_sentence": pa.array(worst, pa.string())}
 

@@ -174,6 +174,17 @@ def test_toxic_sentence_is_found(spark):
     assert all("zzgrob" in r.worst_sentence or "qquatsch" in r.worst_sentence for r in rows[:50] if r.predicted)
 
 
+def test_long_clean_text_is_not_toxic(spark):
+    rng = random.Random(12)
+    clean = [". ".join(words(rng, 8) for _ in range(4)) for _ in range(60)]
+    toxic = [f"{t}. {words(rng, 2)} zzgrob" for t in clean]
+    model = toxicity.fit(pa.array(clean + toxic), np.array([0] * 60 + [1] * 60))
+    long = ". ".join(words(rng, 3, "bcdf") for _ in range(50_000))
+    docs = documents(spark, [long, long + ". zzgrob"])
+    assert [r.predicted for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()] == [0, 1]
+    assert [r.doc_id for r in toxicity.keep_clean(docs, model).collect()] == [0]
+
+
 def test_languages_and_spans(spark):
     rng = random.Random(4)
     a, b = "aeioustr", "ukzwypjx"
