@@ -3,7 +3,8 @@
 Each hash table rotates the vectors pseudo-randomly (sign flips and fast Hadamard transforms)
 and files them under the signed axis that lies nearest. A query looks into the buckets of its
 nearest few axes in every table, and the candidates found there are ranked by their exact
-inner product.
+inner product. Hashing sees directions only, so vectors are filed in bands of similar length
+and every band is searched: a long vector can be a neighbour at a wide angle.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ PROBES = 6
 NEIGHBOURS = 20
 LEAST_CANDIDATES = 2000
 BLOCK_ROWS = 16_384
+BAND_RATIO = 1.25
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -51,6 +53,42 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _band() -> Column:
+    """The number of a vector's band: lengths in one band differ by ``BAND_RATIO`` at most.
+
+    Rounding up from a little above a limit keeps vectors of length one together.
+    """
+    square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
+    level = F.log(F.greatest(square, F.lit(1e-300))) / float(2 * np.log(BAND_RATIO))
+    return F.floor(F.least(level, F.lit(1e4)) + 0.5).cast("int")
+
+
+class Bands:
+    """How each band of vectors is filed and searched; arrays have one entry per band.
+
+    Few vectors leave buckets thin, so more of them are looked into. A band of at most
+    ``LEAST_CANDIDATES`` vectors is one bucket and compared whole.
+    """
+
+    def __init__(self, numbers: list[int], counts: list[int], queries: int, width: int, tables: int, probes: int):
+        self.numbers, counts = np.array(numbers), np.array(counts)
+        whole = counts <= LEAST_CANDIDATES
+        buckets = 2 << max(1, (width - 1).bit_length())
+        self.tables = np.where(whole, 1, tables)
+        self.buckets = np.where(whole, 1, buckets)
+        wanted = -(-LEAST_CANDIDATES * buckets // (counts * tables))
+        self.probes = np.minimum(self.buckets, np.maximum(probes, wanted))
+        self.own_blocks = -(-counts // (self.buckets * BLOCK_ROWS))
+        self.query_blocks = -(-queries * self.probes // (self.buckets * BLOCK_ROWS))
+        sizes = self.tables * self.buckets * self.own_blocks * self.query_blocks
+        self.first = np.cumsum(sizes) - sizes
+
+    def bucket(self, band, table: int, axis, own_block, query_block):
+        """One number for a band's table, axis and pair of blocks."""
+        place = table * self.buckets[band] + axis % self.buckets[band]
+        return self.first[band] + (place * self.own_blocks[band] + own_block) * self.query_blocks[band] + query_block
+
+
 def _matrix(packed: pd.Series, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(packed), np.float64).reshape(-1, width)
 
@@ -69,57 +107,60 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
             .filter(_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
             .select("vec_id", "_query", F.col("embedding").cast("array<double>").alias("embedding"))
             .dropDuplicates(["vec_id"]))
-    length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
-    facts = rows.agg(F.max(F.size("embedding")), F.count("*"), F.count_if("_query"),
-                     F.min(length), F.max(length)).first()
-    width, count, queries, shortest, longest = (x or 0 for x in facts)
+    facts = (rows.groupBy(_band().alias("band"))
+             .agg(F.max(F.size("embedding")).alias("width"), F.count("*").alias("rows"),
+                  F.count_if("_query").alias("queries")).orderBy("band").collect())
+    queries = sum(r.queries for r in facts)
     schema = "query_id long, vec_id long, score double"
     if not queries:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    # vectors of unlike length get one more component that brings all to the same length;
-    # then the largest inner product is also the smallest angle
-    uneven = longest - shortest > 1e-3 * longest
-    buckets = 2 << max(1, (width + uneven - 1).bit_length())
-    # few vectors leave buckets thin: look into more, so that about as many are compared
-    probes = min(buckets, max(probes, -(-LEAST_CANDIDATES * buckets // (count * tables))))
-    own_blocks = -(-count // (buckets * BLOCK_ROWS))
-    query_blocks = -(-queries * probes // (buckets * BLOCK_ROWS))
-
-    def hashed(frame: pd.DataFrame, axes: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        x = np.zeros((len(frame), width))
-        for i, v in enumerate(frame["embedding"]):
-            x[i, :len(v)] = v
-        turned = x
-        if uneven:
-            rest = np.maximum(longest - (x * x).sum(axis=1), 0) if axes == 1 else np.zeros(len(x))
-            turned = np.concatenate([x, np.sqrt(rest)[:, None]], axis=1)
-        return x, [nearest_axes(turned, t, axes) for t in range(tables)]
-
-    def spread(axes: int, blocks: int, copies: int):
-        """Rows for every table, axis and block that a vector is filed or looked up in."""
-        def run(frames):
-            for frame in frames:
-                for at in range(0, len(frame), 2048):
-                    part = frame.iloc[at:at + 2048]
-                    x, found = hashed(part, axes)
-                    packed = [row.tobytes() for row in x]
-                    block = part["id"].to_numpy() % blocks
-                    for t, near in enumerate(found):
-                        for axis in near.T:
-                            for copy in range(copies):
-                                mine, other = (block, copy) if axes == 1 else (copy, block)
-                                yield pd.DataFrame({
-                                    "bucket": ((t * buckets + axis) * own_blocks + mine) * query_blocks + other,
-                                    "id": part["id"], "ids": part["ids"], "vector": packed})
-        return run
+    width = max(r.width for r in facts)
+    bands = Bands([r.band for r in facts], [r.rows for r in facts], queries, width, tables, probes)
+
+    def parts(frames):
+        """Runs of rows, each with its vectors as a matrix and as bytes."""
+        for frame in frames:
+            for at in range(0, len(frame), 2048):
+                part = frame.iloc[at:at + 2048]
+                x = np.zeros((len(part), width))
+                for i, v in enumerate(part["embedding"]):
+                    x[i, :len(v)] = v
+                yield part[["id", "ids"]].assign(vector=[row.tobytes() for row in x]), x
+
+    def file(frames):
+        """A row for every table that a vector is filed in, and for every block of queries."""
+        for frame in frames:
+            for part, x in parts([frame]):
+                band = np.searchsorted(bands.numbers, frame.loc[part.index, "band"].to_numpy())
+                block = part["id"].to_numpy() % bands.own_blocks[band]
+                for t in range(bands.tables.max()):
+                    axis = nearest_axes(x, t, 1)[:, 0]
+                    for copy in range(bands.query_blocks.max()):
+                        bucket = bands.bucket(band, t, axis, block, copy)
+                        taken = (t < bands.tables[band]) & (copy < bands.query_blocks[band])
+                        if taken.any():
+                            yield part.assign(bucket=bucket)[taken][["bucket", "id", "ids", "vector"]]
+
+    def ask(frames):
+        """A row for every band, table, axis and block that a query looks into."""
+        for part, x in parts(frames):
+            for t in range(bands.tables.max()):
+                near = nearest_axes(x, t, int(bands.probes.max()))
+                for band in np.flatnonzero(t < bands.tables):
+                    block = part["id"].to_numpy() % bands.query_blocks[band]
+                    for axis in near.T[:bands.probes[band]]:
+                        for copy in range(bands.own_blocks[band]):
+                            bucket = bands.bucket(band, t, axis, copy, block)
+                            yield part.assign(bucket=bucket)[["bucket", "id", "ids", "vector"]]
 
     ranked = rows.withColumn("_n", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id")))
     classes = (ranked.filter(F.col("_n") <= neighbours + 1).groupBy("embedding")
-               .agg(F.min("vec_id").alias("id"), F.sort_array(F.collect_list("vec_id")).alias("ids")))
+               .agg(F.min("vec_id").alias("id"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
+               .withColumn("band", _band()))
     form = "bucket long, id long, ids array<long>, vector binary"
-    filed = classes.mapInPandas(spread(1, own_blocks, query_blocks), form)
+    filed = classes.mapInPandas(file, form)
     asked = (rows.filter("_query").select(F.col("vec_id").alias("id"), "embedding", F.array().cast("array<long>").alias("ids"))
-             .mapInPandas(spread(probes, query_blocks, own_blocks), form))
+             .mapInPandas(ask, form))
 
     def rank(asking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         out = {"query_id": [], "vec_id": [], "score": []}

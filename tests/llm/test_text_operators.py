@@ -250,6 +250,25 @@ def test_neighbours_against_brute_force(spark):
     assert nearest.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one long", "mixed"])
+def test_neighbours_of_unlike_lengths(spark, lengths):
+    rng = np.random.default_rng(14)
+    x = rng.normal(size=(40_000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    if lengths == "one long":
+        x[7] *= 5
+    else:
+        x *= rng.lognormal(0, 0.3, (len(x), 1))
+    vectors = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = nearest.nearest(vectors, F.col("vec_id") % 1000 == 0).toPandas()
+    hits = 0
+    for q, own in got.groupby("query_id"):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(set(own.vec_id) & set(np.argsort(-score)[:20]))
+    assert hits >= 0.97 * 40 * 20
+
+
 def test_url_rules_and_trees(spark):
     urls = {None: ("", "", None, None), "no host": ("", "", None, None),
             "http://A.Example.ORG/es/x?y#z": ("a.example.org", "/es/x", "example.org/es/", "block"),
