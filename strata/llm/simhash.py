@@ -45,13 +45,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(bits.tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id and the fingerprint as a signed long."""
+def _digest() -> Column:
+    """Tells texts apart whose rows share a doc_id or have none."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, the binary columns ``keys`` and the fingerprint as a signed long."""
     def run(batch: pa.RecordBatch) -> dict:
         found = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
-        return {"doc_id": batch.column("doc_id"), "fingerprint": np.array(found, np.uint64).view(np.int64)}
+        return {k: batch.column(k) for k in ("doc_id", *keys)} | {
+            "fingerprint": np.array(found, np.uint64).view(np.int64)}
 
-    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, fingerprint long")
+    return map_texts(docs.select("doc_id", *keys, "text"), run,
+                     ", ".join(["doc_id long", *[f"{k} binary" for k in keys], "fingerprint long"]))
 
 
 def _index_keys(most_bits: int) -> Column:
@@ -102,6 +109,18 @@ def _links(batches: Iterator[pa.RecordBatch], most_bits: int) -> Iterator[pa.Rec
     yield link(keys, prints)
 
 
+def _groups(prints: DataFrame, first: Column, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The component of each distinct fingerprint, and the least ``first`` of each component."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    keyed = distinct.select(F.explode(_index_keys(most_bits)).alias("key"), "fingerprint")
+    edges = (keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
+             .mapInArrow(lambda batches: _links(batches, most_bits), "a long, b long"))
+    found = components(edges)
+    grouped = (distinct.join(found, distinct.fingerprint == found.node, "left")
+               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    return grouped, grouped.groupBy("component").agg(F.min("first").alias("least"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits) and component_id.
@@ -113,15 +132,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     checkpoint_folder(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    keyed = distinct.select(F.explode(_index_keys(most_bits)).alias("key"), "fingerprint")
-    edges = (keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
-             .mapInArrow(lambda batches: _links(batches, most_bits), "a long, b long"))
-    found = components(edges)
-    grouped = (distinct.join(found, distinct.fingerprint == found.node, "left")
-               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
-    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(least, "component").select("fingerprint", "component_id")
+    grouped, least = _groups(prints, F.col("doc_id"), most_bits)
+    named = grouped.join(least, "component").select("fingerprint", F.col("least").alias("component_id"))
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -130,14 +142,18 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      most_bits: int = MOST_BITS) -> DataFrame:
     """The documents with one of each group of near-duplicates: that of the smallest doc_id.
 
-    All columns stay. Of repeated rows, one is kept.
+    All columns stay. Unlike texts are all kept, also if they share a doc_id or have none. Of
+    repeated rows, one is kept.
     """
-    columns = docs.columns
-    found = near_duplicates(docs, shingle_words, most_bits)
-    kept = (found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return (docs.join(kept, docs.doc_id.eqNullSafe(kept._kept), "left_semi")
-            .dropDuplicates(["doc_id"]).select(*[f"`{c}`" for c in columns]))
+    checkpoint_folder(docs.sparkSession)
+    marked = docs.withColumn("_digest", _digest())
+    prints = fingerprints(marked, shingle_words, ("_digest",)).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_digest")
+    kept = _groups(prints, row, most_bits)[1].select(
+        F.col("least.doc_id").alias("_kept"), F.col("least._digest").alias("_kept_digest"))
+    same = marked.doc_id.eqNullSafe(kept._kept) & (marked._digest == kept._kept_digest)
+    return (marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_digest"])
+            .select(*[f"`{c}`" for c in docs.columns]))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

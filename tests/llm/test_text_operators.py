@@ -150,6 +150,16 @@ def test_near_duplicates_of_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 6]
 
 
+def test_unlike_texts_without_own_ids_stay(spark):
+    rng = random.Random(13)
+    values = [words(rng, 50) for _ in range(7)]
+    ids = [None, None, None, 4, 4, 5, 6, None, 4, 3]
+    rows = list(zip(ids, values + [values[0], values[3], values[5]]))
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [*zip(ids[:5], values), (3, values[5]), (6, values[6])]
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(want)
+
+
 def test_quality_classifier_on_held_out_texts():
     rng = random.Random(1)
     good = [words(rng, 60) for _ in range(200)]
