@@ -3,7 +3,8 @@
 Every block of text has a path of tags from the root. A path whose blocks hold much text and
 punctuation carries the article; one that holds short labels carries menus. Both ratios are
 smoothed along the page, multiplied, and compared with a threshold to select content blocks.
-The element around most of the selected text is the article, and its blocks are returned.
+The element around nearly all selected text is the article. Selected blocks are returned with
+the headings, lists and short lines that stand among them in the article.
 """
 
 from __future__ import annotations
@@ -146,11 +147,14 @@ def main_text(page: str | None) -> str:
             held[node] += own * len(b.text)
             depth[node] = level
     total = sum(len(b.text) for b, own in zip(kept, chosen, strict=True) if own)
-    around = [n for n in held if 2 * held[n] > total]
-    if around:
-        article = max(around, key=depth.__getitem__)
-        kept = [b for b in kept if article in b.nodes]
-    return "\n".join(b.text for b in kept)
+    around = [n for n in held if 10 * held[n] >= 9 * total]
+    article = max(around, key=depth.__getitem__) if around else None
+    own = [i for i, b in enumerate(kept) if chosen[i] and article in b.nodes]
+    # elements whose other blocks belong to the article as well: around a selected block
+    homes = {n for i in own for n in kept[i].nodes[-2:-1]}
+    homes |= {n for i in own for t, n in zip(kept[i].path, kept[i].nodes, strict=True) if t == "article"}
+    return "\n".join(b.text for i, b in enumerate(kept) if chosen[i] or not homes.isdisjoint(b.nodes)
+                     or article in b.nodes and own[0] < i < own[-1])
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

@@ -303,3 +303,11 @@ def test_main_text():
     assert html_text.main_text(page) == f"Title & more\n{body} Café bold.\n{body}"
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
     assert html_text.main_text("<div>" * 3000 + "deep text here.") == "deep text here."
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    line = "A sentence of the long part, with a pause. And another one, with more to say."
+    parts = ["<h1>Title</h1>", "<p>A short intro.</p>", f"<section>{f'<p>{line}</p>' * 12}</section>",
+             "<ul><li>One<li>Two</ul>", "<p>The end.</p>"]
+    want = "\n".join(["Title", "A short intro.", *[line] * 12, "One", "Two", "The end."])
+    assert html_text.main_text(f"<body><article>{''.join(parts)}</article></body>") == want
