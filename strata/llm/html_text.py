@@ -36,6 +36,8 @@ ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising b
     recommended footer masthead cookie cookies consent notice alert popup modal overlay newsletter
     subscribe signup login share sharing social toolbar pagination pager comment comments commentlist
     discussion disqus respond reply replies complementary contentinfo search""".split())
+# Characters outside an element named as an aside that show that the article is elsewhere.
+ARTICLE_CHARS = 200
 # An open element of the first kind ends where one of the second kind begins.
 _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -53,21 +55,28 @@ class Block:
     nodes: tuple[int, ...]
     text: str
     aside: bool
+    # elements around the block with an aside word: number, and whether a name begins with it
+    marks: tuple[tuple[int, bool], ...]
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not inside_article:
-        return True
+def _mark(tag: str, attributes: str) -> bool | None:
+    """Whether a name of an element begins with an aside word; None if it has no such word.
+
+    "sidebar-left" names an aside, "has-sidebar" may describe what is around the article.
+    """
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(word in ASIDE_WORDS for m in _MARKING.finditer(attributes)
-               for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()))
+        return None
+    names = [re.findall(r"[a-z0-9]+", name) for m in _MARKING.finditer(attributes)
+             for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    if not any(word in ASIDE_WORDS for name in names for word in name):
+        return None
+    return any(name and name[0] in ASIDE_WORDS for name in names)
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page in order, with their tag paths; broken markup is repaired."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []
+    stack: list[tuple[str, int, bool, bool | None]] = []
     pieces: list[str] = []
     count, at = 0, 0
 
@@ -75,8 +84,9 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(Block(tuple(t for t, _, _ in stack), tuple(n for _, n, _ in stack), text,
-                               any(a for _, _, a in stack)))
+            found.append(Block(tuple(t for t, *_ in stack), tuple(n for _, n, *_ in stack), text,
+                               any(a for _, _, a, _ in stack),
+                               tuple((n, m) for _, n, _, m in stack if m is not None)))
 
     while m := _TAG.search(page, at):
         pieces.append(page[at:m.start()])
@@ -86,19 +96,19 @@ def blocks(page: str) -> list[Block]:
             continue
         if m[1]:
             if tag in INLINE:
-                if any(t == tag and a for t, _, a in stack):
+                if any(t == tag for t, *_ in stack):
                     end_block()
                     while stack.pop()[0] != tag:
                         pass
                 continue
             end_block()
-            if any(t == tag for t, _, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
             continue
-        article = any(t in ("article", "main") for t, _, _ in stack)
-        aside = _is_aside(tag, m[3], article)
-        if tag in INLINE and (tag in VOID or not aside):
+        aside = tag in ASIDE or tag == "header" and not any(t in ("article", "main") for t, *_ in stack)
+        mark = _mark(tag, m[3])
+        if tag in INLINE and (tag in VOID or not aside and mark is None):
             if tag in VOID:
                 pieces.append(" ")
             continue
@@ -113,12 +123,33 @@ def blocks(page: str) -> list[Block]:
                 _CLOSED_BY[stack[-1][0]] is None or tag in _CLOSED_BY[stack[-1][0]]):
             stack.pop()
         count += 1
-        stack.append((tag, count, aside))
+        stack.append((tag, count, aside, mark))
     pieces.append(page[at:])
     end_block()
     return found
 
 
+def _without_asides(found: list[Block]) -> list[Block]:
+    """Drop the blocks of asides by tag, and by name unless the element holds the article.
+
+    An element with an aside word holds the article if most of the text is in it. One whose name
+    begins with the word, such as long comments, must also leave no article outside.
+    """
+    found = [b for b in found if not b.aside]
+    held: dict[tuple[int, bool], int] = defaultdict(int)
+    for b in found:
+        for mark in b.marks:
+            held[mark] += len(b.text)
+    total = sum(len(b.text) for b in found)
+    opened: set[tuple[int, bool]] = set()
+    for mark in sorted(held):
+        if 10 * held[mark] > total:
+            outside = sum(len(b.text) for b in found if mark not in b.marks and opened.issuperset(b.marks))
+            if held[mark] > outside and (not mark[1] or outside < ARTICLE_CHARS):
+                opened.add(mark)
+    return [b for b in found if opened.issuperset(b.marks)]
+
+
 def _smooth(values: np.ndarray) -> np.ndarray:
     """A weighted mean over two blocks to either side."""
     kernel = np.exp(-np.arange(-2, 3) ** 2 / 2)
@@ -128,7 +159,7 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none."""
-    kept = [b for b in blocks(page or "") if not b.aside]
+    kept = _without_asides(blocks(page or ""))
     if not kept:
         return ""
     size, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)

@@ -311,3 +311,11 @@ def test_main_text_keeps_all_parts_of_an_article():
              "<ul><li>One<li>Two</ul>", "<p>The end.</p>"]
     want = "\n".join(["Title", "A short intro.", *[line] * 12, "One", "Two", "The end."])
     assert html_text.main_text(f"<body><article>{''.join(parts)}</article></body>") == want
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "post with-comments", "widget"])
+def test_main_text_inside_an_element_named_like_an_aside(name):
+    line = "A sentence of the article, with a pause. And another one, with more to say."
+    page = f"""<body><div class="menu"><a>Home</a></div><div class="{name}"><h1>Title</h1>{f'<p>{line}</p>' * 5}
+      <div class="sidebar"><p>{line}</p></div><div class="comments">{f'<p>{line}</p>' * 20}</div></div></body>"""
+    assert html_text.main_text(page) == "\n".join(["Title", *[line] * 5])
