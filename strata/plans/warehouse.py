@@ -30,6 +30,7 @@ from strata.retail import normalized as nfm
 from strata.retail import spec
 from strata.retail import star
 from strata.sources import feeds
+from strata.sources.positions import PositionLedger
 from strata.sources.store import TableStore, fingerprint, path_exists, shared_root
 
 CHANNELS = ("offline", "online")
@@ -86,6 +87,13 @@ class Warehouse:
         return feeds.read_feed_table(self.spark, self.source_path(f"{channel}_feed"),
                                      spec.FEED_COLUMNS[channel])
 
+    def positions(self, channel: str) -> PositionLedger:
+        """Where the rows of delivered files stand; the batch and stream loads share it."""
+        return PositionLedger(self.store, f"positions/{channel}")
+
+    def offsets(self, channel: str) -> DataFrame:
+        return self.positions(channel).offsets(self.feed(channel))
+
     def feed_files(self) -> DataFrame:
         parts = [feeds.feed_files(self.feed(ch), ch) for ch in CHANNELS]
         return parts[0].unionByName(parts[1])
@@ -110,7 +118,7 @@ class Warehouse:
 
     def raw_rows(self, channel: str, batch: int | None = None) -> DataFrame:
         return feeds.raw_rows(self.feed(channel), self.admitted(channel, batch),
-                              spec.FEED_COLUMNS[channel], self.run_ts, spec.BATCH_OF_FILE)
+                              spec.FEED_COLUMNS[channel], self.run_ts, spec.BATCH_OF_FILE, self.offsets(channel))
 
     def raw(self, channel: str) -> DataFrame:
         return self.store.materialize(f"ingest/raw_{channel}", lambda: self.raw_rows(channel))

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import cut_lineage
-
 # Rows per ordering chunk: numbering windows never hold more than this many rows, and
 # the raw table is written by many tasks even when one file holds most of the rows.
 CHUNK_ROWS = 1 << 15
@@ -28,7 +26,11 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A feed stored as Parquet with a ``file_name`` column, in stored order."""
-    df = spark.read.parquet(path)
+    return stored_rows(spark.read.parquet(path), columns)
+
+
+def stored_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Feed rows as text, with the place where each is stored."""
     return df.select(
         "file_name", *[F.col(c).cast("string").alias(c) for c in columns],
         F.col("_metadata.file_path").alias("_path"),
@@ -51,25 +53,13 @@ def read_feed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         F.monotonically_increasing_id().alias("_pos"))
 
 
-def chunk_offsets(feed: DataFrame) -> DataFrame:
-    """How many rows of a delivered file are stored before each of its chunks."""
-    counts = feed.groupBy("file_name", "_path", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("file_name").orderBy("_path", "_chunk") \
-              .rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-
-
-def with_row_numbers(feed: DataFrame, out: str = "source_row_num",
-                     offsets: DataFrame | None = None) -> DataFrame:
+def with_row_numbers(feed: DataFrame, offsets: DataFrame, out: str = "source_row_num") -> DataFrame:
     """1-based position of each row within its delivered file, in stored order.
 
-    Rows are counted per (file, path, chunk); chunk offsets come from a window over those
-    few counts, and each row's rank inside its chunk from a window bounded by the chunk
-    size. A file holding most of the data is spread over many chunks. ``offsets`` gives the
-    stored offsets where ``feed`` is only a part of the delivered files, made of whole chunks.
+    ``offsets`` tells how many rows of the file come before each (file, path, chunk). A row's
+    rank inside its chunk comes from a window bounded by the chunk size, so a file holding most
+    of the data is spread over many tasks. ``feed`` is made of whole chunks.
     """
-    if offsets is None:
-        offsets = cut_lineage(chunk_offsets(feed))
     numbered = feed.join(offsets, ["file_name", "_path", "_chunk"])
     rank = F.row_number().over(Window.partitionBy("file_name", "_path", "_chunk").orderBy("_pos"))
     return numbered.withColumn(out, (F.col("_offset") + rank).cast("long")) \
@@ -108,12 +98,12 @@ def batch_of_file(name_col, rules) -> tuple:
 
 
 def raw_rows(feed: DataFrame, admitted: DataFrame, columns: list[str], run_ts: dt.datetime,
-             batch_rules, offsets: DataFrame | None = None) -> DataFrame:
+             batch_rules, offsets: DataFrame) -> DataFrame:
     """Rows of admitted files, copied unchanged, with batch, load type, file name, load time
     and row number. ``admitted`` has a ``file_name`` column of admitted files; ``offsets`` is
     as in ``with_row_numbers``."""
     feed = feed.join(admitted.select("file_name").distinct(), "file_name", "left_semi")
-    numbered = with_row_numbers(feed, offsets=offsets)
+    numbered = with_row_numbers(feed, offsets)
     bid, lt = batch_of_file("file_name", batch_rules)
     ts = F.lit(run_ts).cast("timestamp_ntz")
     return numbered.select(*columns, ts.alias("insert_dt"), bid.alias("batch_id"),

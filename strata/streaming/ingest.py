@@ -1,10 +1,10 @@
 """Structured Streaming versions of ingest and signature deduplication.
 
-* ``stream_ingest`` reads each feed as a stream of arriving files and writes the clean rows
-  of every micro-batch to its own epoch folder with overwrite, so a replayed micro-batch
-  rewrites the same rows instead of adding them. Progress is checkpointed, so a restart
-  resumes with the next unseen file. Rows are numbered by where they are stored, so a
-  delivered file whose rows arrive in several micro-batches gets the numbers of a batch load.
+* ``FeedStream`` reads a feed as a stream of arriving files and writes the clean rows of every
+  micro-batch to its own epoch folder with overwrite, so a replayed micro-batch rewrites the same
+  rows instead of adding them. Progress is checkpointed, so a restart resumes with the next unseen
+  file. Rows are numbered by a ledger of positions that the batch load shares, so both give a row
+  the same number, however the files of a delivery arrive.
 * ``stream_dedup`` keeps, per row signature, the least sale line ever seen, in streaming
   state that has no watermark and therefore never expires: a late replay can never load
   twice.
@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,56 +21,66 @@ from strata.retail import clean as clean_mod
 from strata.retail import mapping as mp
 from strata.retail import spec
 from strata.sources import feeds
+from strata.sources.positions import PositionLedger
+from strata.sources.store import TableStore
 
 CHANNELS = ("offline", "online")
 
 
-def _feed_stream(wh, channel: str) -> DataFrame:
-    spark = wh.spark
-    schema = spark.read.parquet(wh.source_path(f"{channel}_feed")).schema
-    # Files named like the feed arrive in the tables folder; each is one micro-batch.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
-        .option("basePath", wh.tables_dir).parquet(f"{wh.tables_dir}/{channel}_feed*.parquet")
+class FeedStream:
+    """One channel's feed files, streamed from a landing folder into a clean table.
+
+    ``files`` is the path pattern of the stored files, ``done`` lists the names of delivered files
+    that must not load again. Progress, clean rows and row positions live under ``name``, so a new
+    object with the same arguments goes on where the last one stopped.
+    """
+
+    def __init__(self, store: TableStore, name: str, channel: str, files: str, done: DataFrame,
+                 run_ts: dt.datetime, positions: PositionLedger, base_path: str | None = None,
+                 files_per_batch: int = 64):
+        self.store, self.name, self.channel, self.files = store, name, channel, files
+        self.done, self.run_ts, self.positions = done, run_ts, positions
+        self.files_per_batch = files_per_batch
+        self.options = {"basePath": base_path} if base_path else {}
+
+    def _load(self, batch: DataFrame, epoch: int) -> None:
+        landed = feeds.stored_rows(batch, spec.FEED_COLUMNS[self.channel])
+        # most stored files got their place before the run; one that landed since gets it here
+        offsets = self.positions.offsets(landed)
+        admitted = landed.select("file_name").distinct().join(self.done, "file_name", "left_anti")
+        raw = feeds.raw_rows(landed, admitted, spec.FEED_COLUMNS[self.channel], self.run_ts, spec.BATCH_OF_FILE, offsets)
+        self.store.write(f"{self.name}/clean_{self.channel}/epoch={epoch}", clean_mod.clean_rows(raw, self.channel))
+
+    def run(self) -> DataFrame:
+        """Load all files that have landed since the last run; returns the clean table."""
+        spark = self.store.spark
+        landed = spark.read.options(**self.options).parquet(self.files)
+        self.positions.offsets(feeds.stored_rows(landed, []))
+        stream = spark.readStream.schema(landed.schema).options(
+            maxFilesPerTrigger=self.files_per_batch, **self.options).parquet(self.files)
+        query = (stream.select("*", "_metadata").writeStream.foreachBatch(self._load)
+                 .option("checkpointLocation", self.store.path(f"{self.name}/_checkpoint_{self.channel}"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return self.clean()
+
+    def clean(self) -> DataFrame:
+        return self.store.read(f"{self.name}/clean_{self.channel}").drop("epoch")
+
+    def rows_per_file(self, count: str) -> DataFrame:
+        return self.clean().groupBy(F.lit(self.channel).alias("source_system"), F.col("source_file_name").alias(
+            "file_name")).agg(F.count(F.lit(1)).alias(count))
 
 
 def stream_ingest(wh) -> DataFrame:
     """Clean rows per admitted file after streaming both feeds; one row per file."""
-    spark = wh.spark
-    base = wh.store.path("stream_ingest")
-    registry = wh.source("file_registry")
-    for ch in CHANNELS:
-        out = f"{base}/clean_{ch}"
-        landed = feeds.read_feed_table(spark, f"{wh.tables_dir}/{ch}_feed*.parquet", spec.FEED_COLUMNS[ch])
-        wh.store.write(f"stream_ingest/offsets_{ch}", feeds.chunk_offsets(landed))
-        offsets = wh.store.read(f"stream_ingest/offsets_{ch}")
-        done = registry.filter((F.col("status") == "DONE") & (F.col("source_system") == ch)) \
-                       .select("file_name")
-
-        def write_batch(batch: DataFrame, epoch_id: int, ch=ch, out=out, done=done, offsets=offsets):
-            rows = batch.join(done, "file_name", "left_anti")
-            rows = rows.select("file_name", *[F.col(c).cast("string") for c in
-                                             spec.FEED_COLUMNS[ch]],
-                               F.col("_metadata.file_path").alias("_path"),
-                               F.floor(F.col("_metadata.row_index") / F.lit(feeds.CHUNK_ROWS))
-                               .alias("_chunk"), F.col("_metadata.row_index").alias("_pos"))
-            files = rows.select("file_name").distinct()
-            raw = feeds.raw_rows(rows, files, spec.FEED_COLUMNS[ch], wh.run_ts,
-                                 spec.BATCH_OF_FILE, offsets)
-            clean = clean_mod.clean_rows(raw, ch)
-            clean.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
-
-        q = (_feed_stream(wh, ch).select("*", "_metadata").writeStream
-             .foreachBatch(write_batch)
-             .option("checkpointLocation", f"{base}/_checkpoint_{ch}")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
     parts = []
-    for ch in CHANNELS:
-        df = spark.read.parquet(f"{base}/clean_{ch}")
-        parts.append(df.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
-                     .select(F.lit(ch).alias("source_system"),
-                             F.col("source_file_name").alias("file_name"),
-                             F.col("rows_loaded").cast("long")))
+    for channel in CHANNELS:
+        done = wh.source("file_registry").filter((F.col("status") == "DONE") & (F.col("source_system") == channel))
+        stream = FeedStream(wh.store, "stream_ingest", channel, f"{wh.tables_dir}/{channel}_feed*.parquet",
+                            done.select("file_name"), wh.run_ts, wh.positions(channel), wh.tables_dir)
+        stream.run()
+        parts.append(stream.rows_per_file("rows_loaded"))
     return parts[0].unionByName(parts[1])
 
 

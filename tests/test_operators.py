@@ -10,6 +10,8 @@ from strata.functions.keys import composite_key, utc_time_text
 from strata.operators.calendar import calendar_days
 from strata.operators.merge import assign_ids, scd1, scd2, survive
 from strata.sources.feeds import with_row_numbers
+from strata.sources.positions import PositionLedger
+from strata.sources.store import TableStore
 
 T = dt.datetime
 
@@ -79,12 +81,13 @@ def test_survive_matches_brute_force_with_hot_key(spark):
     assert got == want
 
 
-def test_row_numbers_follow_stored_order_per_file(spark):
+def test_row_numbers_follow_stored_order_per_file(spark, tmp_path):
     # Files interleave in storage; each row's number counts only earlier rows of its file.
     stored = [("f1" if i % 3 else "f2", i) for i in range(100)]
     df = spark.createDataFrame([(f, "p", i // 10, i) for f, i in stored],
                                "file_name string, _path string, _chunk long, _pos long")
-    out = with_row_numbers(df.withColumn("pos", F.col("_pos")), "n").collect()
+    offsets = PositionLedger(TableStore(spark, str(tmp_path)), "positions").offsets(df)
+    out = with_row_numbers(df.withColumn("pos", F.col("_pos")), offsets, "n").collect()
     seen = {}
     want = {}
     for f, i in stored:
