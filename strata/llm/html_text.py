@@ -36,8 +36,8 @@ ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising b
     recommended footer masthead cookie cookies consent notice alert popup modal overlay newsletter
     subscribe signup login share sharing social toolbar pagination pager comment comments commentlist
     discussion disqus respond reply replies complementary contentinfo search""".split())
-# Characters outside an element named as an aside that show that the article is elsewhere.
-ARTICLE_CHARS = 200
+# Those that mark what readers wrote.
+COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus respond reply replies".split())
 # An open element of the first kind ends where one of the second kind begins.
 _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -46,108 +46,166 @@ _CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[/a-zA-Z!?][^>]*(?:>|\Z)""", re.S | re.X)
 _MARKING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_SENTENCE = re.compile(r"[.!?。！？؟](?:\s|\Z)")
 _PUNCTUATION = re.compile(r"[.,;:!?。、，；：！？؟،]")
 
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
-    nodes: tuple[int, ...]
+    node: int
     text: str
-    aside: bool
-    # elements around the block with an aside word: number, and whether a name begins with it
-    marks: tuple[tuple[int, bool], ...]
 
 
-def _mark(tag: str, attributes: str) -> bool | None:
-    """Whether a name of an element begins with an aside word; None if it has no such word.
+# How much an element's names speak against an article in it.
+PLAIN, MENTIONS, NAMED, COMMENTS = range(4)
 
-    "sidebar-left" names an aside, "has-sidebar" may describe what is around the article.
+
+class Page:
+    """The blocks of text of a page in order, and the elements around them.
+
+    Elements are numbered from 1 as they open, so each comes after its parent; element 0 is the
+    page. Each keeps only a link to its parent, so that broken pages with thousands of elements
+    inside each other take no longer than others.
     """
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return None
-    names = [re.findall(r"[a-z0-9]+", name) for m in _MARKING.finditer(attributes)
-             for name in (m[1] or m[2] or m[3] or "").lower().split()]
-    if not any(word in ASIDE_WORDS for name in names for word in name):
-        return None
-    return any(name and name[0] in ASIDE_WORDS for name in names)
-
-
-def blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in order, with their tag paths; broken markup is repaired."""
-    found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool | None]] = []
-    pieces: list[str] = []
-    count, at = 0, 0
-
-    def end_block() -> None:
-        text = " ".join(html.unescape("".join(pieces)).split())
-        pieces.clear()
-        if text:
-            found.append(Block(tuple(t for t, *_ in stack), tuple(n for _, n, *_ in stack), text,
-                               any(a for _, _, a, _ in stack),
-                               tuple((n, m) for _, n, _, m in stack if m is not None)))
-
-    while m := _TAG.search(page, at):
-        pieces.append(page[at:m.start()])
-        at = m.end()
-        tag = (m[2] or "").lower()
-        if not tag:
-            continue
-        if m[1]:
-            if tag in INLINE:
-                if any(t == tag for t, *_ in stack):
+
+    def __init__(self, page: str):
+        self.tag, self.parent, self.path = [""], [0], [0]
+        self.aside, self.article, self.mark = [False], [False], [PLAIN]
+        self.blocks: list[Block] = []
+        self._paths: dict[tuple[int, str], int] = {}
+        self._read(page)
+
+    def _open(self, tag: str, parent: int, aside: bool, mark: int) -> int:
+        self.tag.append(tag)
+        self.parent.append(parent)
+        self.path.append(self._paths.setdefault((self.path[parent], tag), len(self._paths) + 1))
+        self.aside.append(aside or self.aside[parent])
+        self.article.append(tag in ("article", "main") or self.article[parent])
+        self.mark.append(mark)
+        return len(self.tag) - 1
+
+    def _read(self, page: str) -> None:
+        at, node, pieces = 0, 0, []
+        within: dict[str, int] = defaultdict(int)  # open elements by tag
+
+        def end_block() -> None:
+            text = " ".join(html.unescape("".join(pieces)).split())
+            pieces.clear()
+            if text:
+                self.blocks.append(Block(node, text))
+
+        def close(node: int) -> int:
+            within[self.tag[node]] -= 1
+            return self.parent[node]
+
+        while m := _TAG.search(page, at):
+            pieces.append(page[at:m.start()])
+            at = m.end()
+            tag = (m[2] or "").lower()
+            if not tag:
+                continue
+            if m[1]:
+                if tag not in INLINE or within[tag]:
                     end_block()
-                    while stack.pop()[0] != tag:
-                        pass
+                if within[tag]:
+                    while self.tag[node] != tag:
+                        node = close(node)
+                    node = close(node)
+                continue
+            aside = tag in ASIDE or tag == "header" and not self.article[node]
+            mark = _mark(tag, m[3])
+            if tag in INLINE and (tag in VOID or not aside and mark == PLAIN):
+                if tag in VOID:
+                    pieces.append(" ")
                 continue
             end_block()
-            if any(t == tag for t, *_ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-            continue
-        aside = tag in ASIDE or tag == "header" and not any(t in ("article", "main") for t, *_ in stack)
-        mark = _mark(tag, m[3])
-        if tag in INLINE and (tag in VOID or not aside and mark is None):
+            if tag in RAW:
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+                continue
             if tag in VOID:
-                pieces.append(" ")
-            continue
+                continue
+            while node and self.tag[node] in _CLOSED_BY and (
+                    _CLOSED_BY[self.tag[node]] is None or tag in _CLOSED_BY[self.tag[node]]):
+                node = close(node)
+            node = self._open(tag, node, aside, mark)
+            within[tag] += 1
+        pieces.append(page[at:])
         end_block()
-        if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if tag in VOID:
-            continue
-        while stack and stack[-1][0] in _CLOSED_BY and (
-                _CLOSED_BY[stack[-1][0]] is None or tag in _CLOSED_BY[stack[-1][0]]):
-            stack.pop()
-        count += 1
-        stack.append((tag, count, aside, mark))
-    pieces.append(page[at:])
-    end_block()
-    return found
 
+    def sums(self, values: dict[int, int], below: bool = False) -> list[int]:
+        """What stands in each element, given what stands directly in some; ``below`` leaves that out."""
+        total = [0] * len(self.tag)
+        for node in range(len(self.tag) - 1, 0, -1):
+            own = values.get(node, 0)
+            total[self.parent[node]] += total[node] + own
+            if not below:
+                total[node] += own
+        if not below:
+            total[0] += values.get(0, 0)
+        return total
+
+    def inside(self, chosen: set[int]) -> list[bool]:
+        """Whether each element is one of the chosen or in one."""
+        found = [0 in chosen]
+        for node in range(1, len(self.tag)):
+            found.append(found[self.parent[node]] or node in chosen)
+        return found
 
-def _without_asides(found: list[Block]) -> list[Block]:
+
+def _mark(tag: str, attributes: str) -> int:
+    """Whether the names of an element mention an aside, begin with one, or begin with comments.
+
+    "sidebar-left" names an aside, "has-sidebar" may describe what is around the article.
+    """
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return PLAIN
+    names = [re.findall(r"[a-z0-9]+", name) for m in _MARKING.finditer(attributes)
+             for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    first = {name[0] for name in names if name}
+    if first & COMMENT_WORDS:
+        return COMMENTS
+    if first & ASIDE_WORDS:
+        return NAMED
+    return MENTIONS if any(word in ASIDE_WORDS for name in names for word in name) else PLAIN
+
+
+def _without_asides(page: Page) -> list[Block]:
     """Drop the blocks of asides by tag, and by name unless the element holds the article.
 
-    An element with an aside word holds the article if most of the text is in it. One whose name
-    begins with the word, such as long comments, must also leave no article outside.
+    An element that mentions an aside holds the article if most of the text is in it. One named as
+    an aside does if no sentence stands elsewhere, and comments are the text only of a page that has
+    no other. Text in an article element always comes before text outside.
     """
-    found = [b for b in found if not b.aside]
-    held: dict[tuple[int, bool], int] = defaultdict(int)
+    found = [b for b in page.blocks if not page.aside[b.node]]
+    outer, worst = [0], [PLAIN]  # the nearest marked element, and the strongest mark around
+    for node in range(1, len(page.tag)):
+        outer.append(node if page.mark[node] else outer[page.parent[node]])
+        worst.append(max(page.mark[node], worst[page.parent[node]]))
+    texts: dict[int, int] = defaultdict(int)
+    direct: dict[int, list[Block]] = defaultdict(list)
     for b in found:
-        for mark in b.marks:
-            held[mark] += len(b.text)
-    total = sum(len(b.text) for b in found)
-    opened: set[tuple[int, bool]] = set()
-    for mark in sorted(held):
-        if 10 * held[mark] > total:
-            outside = sum(len(b.text) for b in found if mark not in b.marks and opened.issuperset(b.marks))
-            if held[mark] > outside and (not mark[1] or outside < ARTICLE_CHARS):
-                opened.add(mark)
-    return [b for b in found if opened.issuperset(b.marks)]
+        texts[b.node] += len(b.text)
+        direct[outer[b.node]].append(b)
+    held = page.sums(texts)
+    total = [sum(size for n, size in texts.items() if worst[n] <= mark) for mark in range(COMMENTS + 1)]
+    articles = page.sums({n: size for n, size in texts.items() if page.article[n]})
+    opened, size, sentences, in_article = {0}, 0, False, False
+
+    def add(blocks: list[Block]) -> None:
+        nonlocal size, sentences, in_article
+        size += sum(len(b.text) for b in blocks)
+        sentences = sentences or any(_SENTENCE.search(b.text) for b in blocks)
+        in_article = in_article or any(page.article[b.node] for b in blocks)
+
+    add(direct[0])
+    for node in sorted((n for n in range(1, len(page.tag)) if page.mark[n]), key=lambda n: (worst[n], n)):
+        if outer[page.parent[node]] not in opened or 10 * held[node] <= total[worst[node]] or in_article and not articles[node]:
+            continue
+        if (held[node] > size, not sentences, not size)[worst[node] - 1]:
+            opened.add(node)
+            add(direct[node])
+    return [b for b in found if outer[b.node] in opened]
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -159,33 +217,35 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty if the page has none."""
-    kept = _without_asides(blocks(page or ""))
+    tree = Page(page or "")
+    kept = _without_asides(tree)
     if not kept:
         return ""
+    paths = [tree.path[b.node] for b in kept]
     size, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
-    for b in kept:
-        size[b.path] += len(b.text)
-        marks[b.path] += len(_PUNCTUATION.findall(b.text))
-        nodes[b.path] += 1
-    length = _smooth(np.array([size[b.path] / nodes[b.path] for b in kept]))
-    stops = _smooth(np.array([(marks[b.path] + 1) / nodes[b.path] for b in kept]))
+    for b, path in zip(kept, paths, strict=True):
+        size[path] += len(b.text)
+        marks[path] += len(_PUNCTUATION.findall(b.text))
+        nodes[path] += 1
+    length = _smooth(np.array([size[p] / nodes[p] for p in paths]))
+    stops = _smooth(np.array([(marks[p] + 1) / nodes[p] for p in paths]))
     score = length * stops
     chosen = score >= min(score.std(), score.max())
-    held: dict[int, int] = defaultdict(int)
-    depth: dict[int, int] = {}
+    selected: dict[int, int] = defaultdict(int)
     for b, own in zip(kept, chosen, strict=True):
-        for level, node in enumerate(b.nodes[:-1]):
-            held[node] += own * len(b.text)
-            depth[node] = level
-    total = sum(len(b.text) for b, own in zip(kept, chosen, strict=True) if own)
-    around = [n for n in held if 10 * held[n] >= 9 * total]
-    article = max(around, key=depth.__getitem__) if around else None
-    own = [i for i, b in enumerate(kept) if chosen[i] and article in b.nodes]
+        selected[b.node] += own * len(b.text)
+    # the innermost element around nearly all selected text; inner elements come after outer ones
+    held, total = tree.sums(selected, below=True), sum(selected.values())
+    article = max((n for n in range(len(held)) if 10 * held[n] >= 9 * total), default=0)
+    within = tree.inside({article})
+    own = [i for i, b in enumerate(kept) if chosen[i] and within[b.node]]
     # elements whose other blocks belong to the article as well: around a selected block
-    homes = {n for i in own for n in kept[i].nodes[-2:-1]}
-    homes |= {n for i in own for t, n in zip(kept[i].path, kept[i].nodes, strict=True) if t == "article"}
-    return "\n".join(b.text for i, b in enumerate(kept) if chosen[i] or not homes.isdisjoint(b.nodes)
-                     or article in b.nodes and own[0] < i < own[-1])
+    homes = {tree.parent[kept[i].node] for i in own} - {0}
+    filled = tree.sums({kept[i].node: 1 for i in own})
+    homes |= {n for n, tag in enumerate(tree.tag) if tag == "article" and filled[n]}
+    shared = tree.inside(homes)
+    return "\n".join(b.text for i, b in enumerate(kept) if chosen[i] or shared[b.node]
+                     or within[b.node] and own[0] < i < own[-1])
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from strata.llm.texts import NON_WORD, Words, bounded_sample, map_texts, runs, s
 BUCKETS = 1 << 16
 FEATURES = 4
 PER_LANGUAGE = 2000
+MOST_CHARS = 200_000
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 
@@ -29,7 +30,8 @@ SCRIPT_STARTS = np.array([0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x
                           0x1100, 0x1200, 0x1E00, 0x2000, 0x3040, 0x3400, 0xAC00, 0xD7B0])
 SCRIPTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 8, 0, 8, 11, 12, 10, 8])
 
-_DIGITS = np.array([chr(i).isdigit() and i < 128 for i in range(256)])
+# the first byte of each character but digits; separators are no part of words
+_LETTERS = np.array([not 0x80 <= i < 0xC0 and not 0x30 <= i < 0x3A for i in range(256)])
 
 
 def _scripts(words: Words) -> np.ndarray:
@@ -83,7 +85,7 @@ class LanguageModel:
     def label(self, texts: pa.Array) -> tuple[list[str], np.ndarray, list[list[dict]]]:
         """Language, its share of the letters, and the spans of each text."""
         words = Words(texts, NON_WORD)
-        letters = words.ends - words.starts - words.count(_DIGITS)
+        letters = words.count(_LETTERS)
         scores = np.zeros((len(words.starts), len(self.languages)), np.float32)
         features = _features(words)
         for i in range(features.shape[1]):
@@ -131,13 +133,14 @@ def fit(texts: pa.Array, languages: list[str]) -> LanguageModel:
     return LanguageModel(names, weights.astype(np.float32), written_in)
 
 
-def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each language.
+def train(docs: DataFrame, per_language: int = PER_LANGUAGE, most_chars: int = MOST_CHARS) -> LanguageModel:
+    """Learn from about ``per_language`` texts of each language, none longer than ``most_chars``.
 
+    Both bound what the driver receives; texts of any length are labelled.
     Texts whose doc_id falls in the held-out quarter are never learned from.
     """
     known = docs.filter((share("doc_id", 4) != 2) & F.col("lang").isNotNull()
-                        & (F.length("text") <= 200_000))
+                        & (F.length("text") <= most_chars))
     rows = (bounded_sample(known.select("doc_id", "lang", "text"), "doc_id", "lang", per_language)
             .toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     return fit(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())
@@ -146,7 +149,8 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred, score and spans.
 
-    ``score`` is the predicted language's share of the letters; ``spans`` lists runs of words
+    The language with most letters wins, the first by name of equal ones. ``score`` is its share of
+    the letters; ``spans`` lists runs of words
     in one language. Reads doc_id and text only. A null text or one without letters gets
     ``und``, score 0 and no spans; repeated rows are labelled each.
     """

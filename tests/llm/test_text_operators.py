@@ -5,6 +5,7 @@ All texts, labels, pages and vectors are made up for these tests.
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -207,6 +208,21 @@ def test_languages_and_spans(spark):
     assert shares[4] == 0 and language.label_languages(documents(spark, ODD), model).count() == len(ODD)
 
 
+def test_language_with_most_letters_wins_whatever_its_bytes(spark):
+    english, russian = "the words of this text are plain english ", "это слова русского текста для примера "
+    model = language.fit(pa.array([english * 5, russian * 5] * 10), ["en", "ru"] * 10)
+    for a, b in ((5, 3), (3, 5)):
+        text = english * a + russian * b
+        letters = [sum(c.isalpha() for c in part) for part in (english * a, russian * b)]
+        docs = documents(spark, [text])
+        r = language.label_languages(docs, model).first()
+        assert r.lang_pred == ("en" if letters[0] > letters[1] else "ru")
+        assert r.score == pytest.approx(max(letters) / sum(letters))
+    assert language.label_languages(documents(spark, ["a"]).limit(0), model).count() == 0
+    nothing = language.train(documents(spark, ["no language is known"]))
+    assert language.label_languages(documents(spark, ["word"]), nothing).first().lang_pred == "und"
+
+
 def test_best_path_equals_all_paths():
     rng = np.random.default_rng(8)
     for _ in range(30):
@@ -319,3 +335,27 @@ def test_main_text_inside_an_element_named_like_an_aside(name):
     page = f"""<body><div class="menu"><a>Home</a></div><div class="{name}"><h1>Title</h1>{f'<p>{line}</p>' * 5}
       <div class="sidebar"><p>{line}</p></div><div class="comments">{f'<p>{line}</p>' * 20}</div></div></body>"""
     assert html_text.main_text(page) == "\n".join(["Title", *[line] * 5])
+
+
+COMMENTS = "<div class='comments'>" + "<p>I read this twice, and I disagree. It is far too short, friends.</p>" * 4 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body><article><p>A short article.</p></article>{}</body>", "<body><article><p>A short article.</p>{}</article></body>",
+    "<body>{}<div class='post has-comments'><p>A short article.</p></div></body>", "<body><p>A short article.</p>{}",
+    "<main>A short article.</main><div id='widget-1'>{}</div>"])
+def test_comments_never_replace_a_short_article(page):
+    assert html_text.main_text(page.format(COMMENTS)) == "A short article."
+
+
+def test_text_in_an_article_element_comes_first():
+    line = "<p>A long text beside the article, with a pause. And more of it, as you see.</p>"
+    for name in ("sidebar", "related-posts", "has-sidebar"):
+        assert html_text.main_text(f"<div class='{name}'>{line * 9}</div><article>Short one.</article>") == "Short one."
+
+
+def test_pages_with_many_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for tag in ("<div>", "<div class='widget'>", "<b id=ad>", "<article>"):
+        html_text.main_text(f"{tag}some text, and more. " * 40_000)
+    assert time.process_time() - start < 30
