@@ -55,9 +55,26 @@ SNAPSHOT_TABLES = {"nf_customers", "nf_products", "nf_employees_scd", "dim_custo
 
 STATE_CHAIN = {"one": ["one"], "b1": ["b1"], "b2": ["b1", "b2"], "replay": ["b1", "b2", "replay"]}
 STATE_BATCH = {"one": None, "b1": 1, "b2": 2, "replay": 2}
+
+# What a later load reads to find rows to add or change. A table is carried over from the load
+# before, without reading or writing it, if none of these has anything new.
+INPUTS = {
+    **dict.fromkeys(MAPPING_TABLES, CHANNELS), "mapping_stores": ["offline"], "mapping_engagements": ["online"],
+    "mapping_employees": ["offline", "employee_updates"],
+    **dict.fromkeys(["nf_states", "nf_cities", "nf_addresses"], ["mapping_customers", "mapping_stores"]),
+    "nf_product_categories": ["mapping_products"], "nf_promotion_types": ["mapping_promotions"],
+    "nf_shipping_partners": ["mapping_deliveries"], "nf_customers": ["mapping_customers", "nf_addresses"],
+    "nf_stores": ["mapping_stores"], "nf_products": ["mapping_products", "nf_product_categories"],
+    "nf_promotions": ["mapping_promotions"], "nf_deliveries": ["mapping_deliveries"],
+    "nf_engagements": ["mapping_engagements"], "nf_employees_scd": ["mapping_employees"],
+    "nf_transactions": ["mapping_transactions"],
+    "dim_customers": ["nf_customers", "nf_addresses", "nf_cities", "nf_states"], "dim_stores": ["nf_stores"],
+    "dim_products": ["nf_products", "nf_product_categories"], "dim_promotions": ["nf_promotions"],
+    "dim_deliveries": ["nf_deliveries"], "dim_engagements": ["nf_engagements"],
+    "dim_employees_scd": ["nf_employees_scd"], "dim_dates": ["nf_transactions"], FACT: ["nf_transactions"]}
 ACTIONS = ("insert", "update", "close", "open", "keep")
 # Part of the warehouse folder name: a change in table layout or load rules starts afresh.
-LAYOUT_VERSION = "w4"
+LAYOUT_VERSION = "w5"
 
 
 class Warehouse:
@@ -73,7 +90,7 @@ class Warehouse:
             root = shared_root(spark, "strata-warehouse", f"{LAYOUT_VERSION}-{key}")
         self.store = TableStore(spark, root)
         self._tables: dict[tuple[str, str], DataFrame] = {}
-        self._log_entries: set[tuple[str, str]] | None = None
+        self._log_entries: dict[tuple[str, str], int] | None = None
 
     # ------------------------------------------------------------------ sources
 
@@ -197,9 +214,21 @@ class Warehouse:
             F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("end_ts"),
             F.col("file_count").cast("int"), "total_rows_read", "total_rows_loaded"))
 
+    def chain(self, state: str) -> list[str]:
+        """The loads that make up a state, first to last."""
+        return STATE_CHAIN[state]
+
+    def batch(self, state: str) -> int | None:
+        """The number of a load's batch; None if it loads all batches."""
+        return STATE_BATCH[state]
+
+    def sources(self, state: str) -> set[str]:
+        """The channels and feeds that a load brings rows of."""
+        return {*CHANNELS, "employee_updates"}
+
     def clean_input(self, state: str) -> dict[str, DataFrame]:
         """The clean rows a state's load reads."""
-        batch = STATE_BATCH[state]
+        batch = self.batch(state)
         out = {}
         for ch in CHANNELS:
             df = self.clean(ch)
@@ -231,9 +260,11 @@ class Warehouse:
         key = (state, table)
         if key not in self._tables:
             if table in SNAPSHOT_TABLES:
-                df = self.store.read(self._snapshot_name(state, table))
+                # a load that changed nothing left the snapshot of an earlier one in place
+                written = next(s for s in reversed(self.chain(state)) if self.is_written(s, table))
+                df = self.store.read(self._snapshot_name(written, table))
             else:
-                chain = STATE_CHAIN[state]
+                chain = self.chain(state)
                 df = self.spark.read.parquet(self.store.path(table)) \
                          .filter(F.col("load").isin(chain)).drop("load")
             self._tables[key] = df.drop(ACTION)
@@ -244,12 +275,12 @@ class Warehouse:
 
     def _fact_table(self, state: str) -> DataFrame:
         """Each month's lines as the latest load that built the month wrote them."""
-        chain = STATE_CHAIN[state]
+        chain = self.chain(state)
         if len(chain) == 1:
             df = self.store.read(self._increment_name(state, FACT))
             return df.select(*star.FACT_COLUMNS)
         current, rebuilt = F.lit(False), []
-        for load in reversed(chain):
+        for load in reversed([s for s in chain if self.is_written(s, FACT)]):
             current |= (F.col("load") == load) & ~F.col("txn_month").isin(rebuilt)
             # month names only, as many as the calendar has
             rebuilt += [r[0] for r in self.store.read(self._fact_months_name(load))
@@ -277,41 +308,52 @@ class Warehouse:
         upd = counts.get("update", 0) if counts else 0
         cls = counts.get("close", 0) if counts else 0
         status = "FAILED" if error else ("SUCCESS" if ins + upd + cls > 0 else "NO_CHANGE")
-        row = [(state, STATE_BATCH[state], table, ins, upd, cls, status, error,
+        row = [(state, self.batch(state), table, ins, upd, cls, status, error,
                 dt.datetime.now())]
         schema = ("state string, batch_id bigint, table_name string, inserted_rows bigint, "
                   "updated_rows bigint, closed_rows bigint, status string, error_message string, "
                   "log_ts timestamp_ntz")
         self.store.write("etl_log", self.spark.createDataFrame(row, schema), mode="append")
+        if not error:
+            self._logged()[state, table] = ins + upd + cls
+
+    def carried(self, state: str, table: str) -> bool:
+        """Whether a load leaves a table as the load before did, as nothing that it reads changed."""
+        if len(self.chain(state)) == 1:
+            return False
+        sources = self.sources(state)
+        return not any(name in sources if table in MAPPING_TABLES else self._logged().get((state, name), 1)
+                       for name in INPUTS[table])
 
     def step(self, state: str, table: str, build) -> DataFrame:
         """Run one load step unless its output is already written; log its outcome."""
         if (state, table) in self._tables:
             return self._tables[(state, table)]
-        if not self.is_written(state, table):
+        logged, written = (state, table) in self._logged(), self.is_written(state, table)
+        if not written and not logged:
             try:
-                counts = self._write(state, table, build())
+                counts = {} if self.carried(state, table) else self._write(state, table, build())
             except Exception as exc:
                 self._log(state, table, None, error=str(exc))
                 raise
             self._log(state, table, counts)
-            self._logged().add((state, table))
-        elif (state, table) not in self._logged():
+        elif not logged:
             # the run stopped after the table was written and before its log entry
             self._log(state, table, self._stored_counts(state, table).first().asDict())
-            self._logged().add((state, table))
         return self.table(state, table)
 
-    def _logged(self) -> set[tuple[str, str]]:
-        """The steps with a log entry of success; one entry per load and table."""
+    def _logged(self) -> dict[tuple[str, str], int]:
+        """The steps with a log entry of success, and how many rows each changed."""
         if self._log_entries is None:
             found = path_exists(self.spark, self.store.path("etl_log"))
-            self._log_entries = {tuple(r) for r in self.audit_log().filter("status <> 'FAILED'")
-                                 .select("state", "table_name").collect()} if found else set()
+            self._log_entries = {(r.state, r.table_name): r.inserted_rows + r.updated_rows + r.closed_rows
+                                 for r in self.audit_log().filter("status <> 'FAILED'").collect()} if found else {}
         return self._log_entries
 
     def _stored_counts(self, state: str, table: str) -> DataFrame:
         """One row with the changes of a load to a table, counted from what it wrote."""
+        if not self.is_written(state, table):
+            return self.spark.range(1).select(*[F.lit(0).cast("long").alias(a) for a in ACTIONS])
         if table == FACT:
             months = self.store.read(self._fact_months_name(state))
             return months.agg(F.coalesce(F.sum(F.greatest(F.col("rows") - F.col("rows_before"), F.lit(0))),
@@ -328,7 +370,7 @@ class Warehouse:
 
     def _prev(self, state: str, table: str) -> DataFrame | None:
         """The table as the previous load left it (None before the first load)."""
-        chain = STATE_CHAIN[state]
+        chain = self.chain(state)
         if len(chain) == 1:
             return None
         prev_state = chain[-2]
@@ -462,12 +504,14 @@ class Warehouse:
         A load writes its months beside those of earlier loads. They count from the moment
         the list of its months is written, so the previous fact stays readable until then.
         """
-        chain = STATE_CHAIN[state]
+        chain = self.chain(state)
         if len(chain) > 1:
             self.fact(chain[-2])
         dims = self.dimensions(state)
         nf = self.normalized(state)
-        if not self.is_written(state, FACT):
+        if (state, FACT) in self._logged():
+            return self.table(state, FACT)
+        if not self.is_written(state, FACT) and not self.carried(state, FACT):
             path = self.store.path(self._increment_name(state, FACT))
             try:
                 chosen = None if len(chain) == 1 else self.new_months(state).select("txn_month")
@@ -477,9 +521,7 @@ class Warehouse:
             except Exception as exc:
                 self._log(state, FACT, None, error=str(exc))
                 raise
-        if (state, FACT) not in self._logged():
-            self._log(state, FACT, self._stored_counts(state, FACT).first().asDict())
-            self._logged().add((state, FACT))
+        self._log(state, FACT, self._stored_counts(state, FACT).first().asDict())
         return self.table(state, FACT)
 
     def _month_counts(self, state: str, rows: DataFrame, chosen: DataFrame | None) -> DataFrame:
@@ -491,7 +533,7 @@ class Warehouse:
         written = count(self.spark.read.schema(rows.schema).parquet(path), "rows")
         if chosen is None:
             return written.withColumn("rows_before", F.lit(0).cast("long"))
-        before = count(self.table(STATE_CHAIN[state][-2], FACT), "rows_before")
+        before = count(self.table(self.chain(state)[-2], FACT), "rows_before")
         return chosen.distinct().join(written, "txn_month", "left").join(before, "txn_month", "left") \
                      .fillna(0, ["rows", "rows_before"])
 
@@ -519,7 +561,7 @@ class Warehouse:
         """
         self.load(state)
         parts = [self._stored_counts(state, t).select(
-            F.lit(STATE_BATCH[state]).cast("long").alias("batch_id"), F.lit(t).alias("table_name"),
+            F.lit(self.batch(state)).cast("long").alias("batch_id"), F.lit(t).alias("table_name"),
             (F.col("insert") + F.col("open")).alias("inserted_rows"),
             F.col("update").alias("updated_rows"), F.col("close").alias("closed_rows"))
             for t in ALL_TABLES]
