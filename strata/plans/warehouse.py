@@ -18,7 +18,9 @@ stopped and the previous state stays readable until a step succeeds.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,6 +79,26 @@ ACTIONS = ("insert", "update", "close", "open", "keep")
 LAYOUT_VERSION = "w5"
 
 
+# Steps of a load that run at a time. Most are small, and their jobs fill a cluster only together.
+STEPS_AT_A_TIME = 8
+
+
+class Results(dict):
+    """Results by name of calls that may still run; reading one waits for it."""
+
+    def __getitem__(self, name: str):
+        return super().__getitem__(name).result()
+
+
+def run_together(calls: dict[str, Callable[[Results], object]]) -> dict:
+    """Run calls side by side; each may read the results of those before it."""
+    results = Results()
+    with ThreadPoolExecutor(STEPS_AT_A_TIME) as pool:
+        for name, call in calls.items():
+            results[name] = pool.submit(call, results)
+    return {name: results[name] for name in calls}
+
+
 class Warehouse:
     """The retail warehouse built from one folder of source tables."""
 
@@ -168,6 +190,7 @@ class Warehouse:
                                  F.col("rows").alias("rows_read"))
             self._register(files.withColumns({"rows_loaded": F.lit(0).cast("long"),
                                               "status": F.lit("IN_PROGRESS")}))
+            run_together({ch: lambda _, ch=ch: self.clean(ch) for ch in CHANNELS})
             loaded = [self.clean(ch).groupBy(F.col("source_file_name").alias("file_name"))
                       .agg(F.count(F.lit(1)).alias("rows_loaded"))
                       .withColumn("source_system", F.lit(ch)) for ch in CHANNELS]
@@ -313,7 +336,7 @@ class Warehouse:
         schema = ("state string, batch_id bigint, table_name string, inserted_rows bigint, "
                   "updated_rows bigint, closed_rows bigint, status string, error_message string, "
                   "log_ts timestamp_ntz")
-        self.store.write("etl_log", self.spark.createDataFrame(row, schema), mode="append")
+        self.store.write(f"etl_log/step={state}-{table}", self.spark.createDataFrame(row, schema).coalesce(1), mode="append")
         if not error:
             self._logged()[state, table] = ins + upd + cls
 
@@ -364,7 +387,7 @@ class Warehouse:
             *[F.count_if(F.col(ACTION) == a).alias(a) for a in ACTIONS])
 
     def audit_log(self) -> DataFrame:
-        return self.store.read("etl_log")
+        return self.store.read("etl_log").drop("step")
 
     # ------------------------------------------------------------------- loads
 
@@ -374,7 +397,8 @@ class Warehouse:
         if len(chain) == 1:
             return None
         prev_state = chain[-2]
-        self.ensure(prev_state, table)
+        if (prev_state, table) not in self._tables:
+            self.ensure(prev_state, table)
         return self.table(prev_state, table)
 
     def ensure(self, state: str, table: str) -> None:
@@ -401,16 +425,16 @@ class Warehouse:
                 clean, self.employee_updates(state), self.run_ts),
             "mapping_transactions": lambda: mp.map_transactions(clean, self.run_ts),
         }
-        out = {}
-        for name in only or MAPPING_TABLES:
+        def load(name: str, _results: Results) -> DataFrame:
             guard, null_safe = mp.GUARDS[name]
 
-            def build(name=name, guard=guard, null_safe=null_safe):
-                prev = self._prev(state, name)
-                new = mp.append_new(builders[name](), prev, guard, null_safe)
+            def build():
+                new = mp.append_new(builders[name](), self._prev(state, name), guard, null_safe)
                 return new.withColumn(ACTION, F.lit("insert"))
-            out[name] = self.step(state, name, build)
-        return out
+            return self.step(state, name, build)
+
+        self._logged()
+        return run_together({name: partial(load, name) for name in only or MAPPING_TABLES})
 
     def employee_increment(self, state: str) -> DataFrame:
         """The employee observations one load added to the mapping table."""
@@ -418,46 +442,41 @@ class Warehouse:
         return self.spark.read.parquet(self.store.path("mapping_employees")) \
                    .filter(F.col("load") == state).drop("load", ACTION)
 
+    def _finish_before(self, state: str, layer: Callable[[str], dict]) -> None:
+        """Complete a layer of the previous load, which the steps of this one continue."""
+        if len(self.chain(state)) > 1:
+            layer(self.chain(state)[-2])
+
     def normalized(self, state: str) -> dict[str, DataFrame]:
-        m = self.mapping(state)
-        ts = self.run_ts
-        nf = {}
-
-        def prev(t):
-            return self._prev(state, t)
-
-        nf["nf_states"] = self.step(state, "nf_states",
-                                    lambda: nfm.load_states(m, prev("nf_states"), ts))
-        nf["nf_cities"] = self.step(state, "nf_cities", lambda: nfm.load_cities(
-            m, nf["nf_states"], prev("nf_cities"), ts))
-        nf["nf_addresses"] = self.step(state, "nf_addresses", lambda: nfm.load_addresses(
-            m, nf["nf_cities"], prev("nf_addresses"), ts))
-        nf["nf_product_categories"] = self.step(
-            state, "nf_product_categories",
-            lambda: nfm.load_product_categories(m, prev("nf_product_categories"), ts))
-        nf["nf_promotion_types"] = self.step(
-            state, "nf_promotion_types",
-            lambda: nfm.load_promotion_types(m, prev("nf_promotion_types"), ts))
-        nf["nf_shipping_partners"] = self.step(
-            state, "nf_shipping_partners",
-            lambda: nfm.load_shipping_partners(m, prev("nf_shipping_partners"), ts))
-        nf["nf_customers"] = self.step(state, "nf_customers", lambda: nfm.load_customers(
-            m, nf["nf_addresses"], prev("nf_customers"), ts))
-        nf["nf_stores"] = self.step(state, "nf_stores", lambda: nfm.load_stores(
-            m, nf["nf_addresses"], prev("nf_stores"), ts))
-        nf["nf_products"] = self.step(state, "nf_products", lambda: nfm.load_products(
-            m, nf["nf_product_categories"], prev("nf_products"), ts))
-        nf["nf_promotions"] = self.step(state, "nf_promotions", lambda: nfm.load_promotions(
-            m, nf["nf_promotion_types"], prev("nf_promotions"), ts))
-        nf["nf_deliveries"] = self.step(state, "nf_deliveries", lambda: nfm.load_deliveries(
-            m, nf["nf_shipping_partners"], prev("nf_deliveries"), ts))
-        nf["nf_engagements"] = self.step(state, "nf_engagements",
-                                         lambda: nfm.load_engagements(m, prev("nf_engagements"), ts))
-        nf["nf_employees_scd"] = self.step(state, "nf_employees_scd",
-                                           lambda: self._employee_history(state))
-        nf["nf_transactions"] = self.step(state, "nf_transactions", lambda: nfm.load_transactions(
-            m, nf, prev("nf_transactions"), ts))
-        return nf
+        self._finish_before(state, self.normalized)
+        m, ts = self.mapping(state), self.run_ts
+        loaders = {
+            "nf_states": lambda nf, prev: nfm.load_states(m, prev, ts),
+            "nf_employees_scd": lambda nf, prev: self._employee_history(state),
+            "nf_engagements": lambda nf, prev: nfm.load_engagements(m, prev, ts),
+            "nf_product_categories": lambda nf, prev: nfm.load_product_categories(m, prev, ts),
+            "nf_promotion_types": lambda nf, prev: nfm.load_promotion_types(m, prev, ts),
+            "nf_shipping_partners": lambda nf, prev: nfm.load_shipping_partners(m, prev, ts),
+            "nf_cities": lambda nf, prev: nfm.load_cities(m, nf["nf_states"], prev, ts),
+            "nf_products": lambda nf, prev: nfm.load_products(m, nf["nf_product_categories"], prev, ts),
+            "nf_promotions": lambda nf, prev: nfm.load_promotions(m, nf["nf_promotion_types"], prev, ts),
+            "nf_deliveries": lambda nf, prev: nfm.load_deliveries(m, nf["nf_shipping_partners"], prev, ts),
+            "nf_addresses": lambda nf, prev: nfm.load_addresses(m, nf["nf_cities"], prev, ts),
+            "nf_customers": lambda nf, prev: nfm.load_customers(m, nf["nf_addresses"], prev, ts),
+            "nf_stores": lambda nf, prev: nfm.load_stores(m, nf["nf_addresses"], prev, ts),
+            "nf_transactions": lambda nf, prev: nfm.load_transactions(m, nf, prev, ts),
+        }
+        return self._layer(state, loaders)
+
+    def _layer(self, state: str, loaders: dict[str, Callable]) -> dict[str, DataFrame]:
+        """Run the steps of a layer, each as soon as the tables that it reads are written."""
+        def load(name: str, results: Results) -> DataFrame:
+            for upstream in INPUTS[name]:
+                if upstream in loaders:
+                    results[upstream]
+            return self.step(state, name, lambda: loaders[name](results, self._prev(state, name)))
+
+        return run_together({name: partial(load, name) for name in loaders})
 
     def _employee_history(self, state: str) -> DataFrame:
         """Type 2 history. The single load ``one`` applies the bulk observations first and
@@ -474,22 +493,17 @@ class Warehouse:
         return self.store.materialize(name, lambda: df)
 
     def dimensions(self, state: str) -> dict[str, DataFrame]:
-        nf = self.normalized(state)
-        ts = self.run_ts
-        d = {}
+        self._finish_before(state, self.dimensions)
+        nf, ts = self.normalized(state), self.run_ts
         loaders = {
             "dim_customers": star.load_dim_customers, "dim_stores": star.load_dim_stores,
             "dim_products": star.load_dim_products, "dim_promotions": star.load_dim_promotions,
             "dim_deliveries": star.load_dim_deliveries,
             "dim_engagements": star.load_dim_engagements,
             "dim_employees_scd": star.load_dim_employees,
+            "dim_dates": lambda nf, prev, ts: star.load_dim_dates(nf["nf_transactions"], prev, ts),
         }
-        for name, fn in loaders.items():
-            d[name] = self.step(state, name,
-                                lambda fn=fn, name=name: fn(nf, self._prev(state, name), ts))
-        d["dim_dates"] = self.step(state, "dim_dates", lambda: star.load_dim_dates(
-            nf["nf_transactions"], self._prev(state, "dim_dates"), ts))
-        return d
+        return self._layer(state, {name: lambda _, prev, fn=fn: fn(nf, prev, ts) for name, fn in loaders.items()})
 
     def new_months(self, state: str) -> DataFrame:
         """Months holding a 3NF line inserted by this load."""

@@ -1,10 +1,9 @@
 """Feed sources: reading delivered files, admitting them once, and landing raw rows.
 
-A feed is a set of delivered files with all-text columns. It may be read from CSV files
-(one per delivery) or from a Parquet table that carries the delivered ``file_name``.
-Either way each row gets ``_path``, ``_chunk`` and ``_pos`` columns that fix its stored
-order, from which the 1-based row number within its file is computed without ever sending
-a whole file to one task.
+A feed is a set of delivered files with all-text columns, kept as a Parquet table that carries
+the delivered ``file_name``. Each row gets ``_path``, ``_chunk`` and ``_pos`` columns that fix
+its stored order, from which the 1-based row number within its file is computed without ever
+sending a whole file to one task. ``csv_files`` reads deliveries that are CSV files.
 """
 
 from __future__ import annotations
@@ -13,17 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from strata.sources.positions import CHUNK
 
 # Rows per ordering chunk: numbering windows never hold more than this many rows, and
 # the raw table is written by many tasks even when one file holds most of the rows.
 CHUNK_ROWS = 1 << 15
 
 
-def text_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-
-
 def read_feed_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A feed stored as Parquet with a ``file_name`` column, in stored order."""
     return stored_rows(spark.read.parquet(path), columns)
@@ -38,32 +34,21 @@ def stored_rows(df: DataFrame, columns: list[str]) -> DataFrame:
         F.col("_metadata.row_index").alias("_pos"))
 
 
-def read_feed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Delivered CSV files: header skipped, comma separated, doubled quotes as escapes.
-
-    Columns bind by position to the declared all-text layout. The file name comes from the
-    file itself; within a split, rows keep their order through the increasing row id.
-    """
-    df = spark.read.schema(text_schema(columns)).csv(
-        path, header=True, sep=",", quote='"', escape='"', mode="FAILFAST")
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"), *columns,
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_chunk"),
-        F.monotonically_increasing_id().alias("_pos"))
-
-
 def with_row_numbers(feed: DataFrame, offsets: DataFrame, out: str = "source_row_num") -> DataFrame:
     """1-based position of each row within its delivered file, in stored order.
 
-    ``offsets`` tells how many rows of the file come before each (file, path, chunk). A row's
-    rank inside its chunk comes from a window bounded by the chunk size, so a file holding most
-    of the data is spread over many tasks. ``feed`` is made of whole chunks.
+    ``feed`` is made of whole chunks, and ``offsets`` comes from their ``PositionLedger``. Where a
+    chunk holds a file's rows side by side, as usual, positions follow from the first one, and rows
+    stay where they are. Elsewhere a window bounded by the chunk size ranks them.
     """
-    numbered = feed.join(offsets, ["file_name", "_path", "_chunk"])
-    rank = F.row_number().over(Window.partitionBy("file_name", "_path", "_chunk").orderBy("_pos"))
-    return numbered.withColumn(out, (F.col("_offset") + rank).cast("long")) \
-                   .drop("_offset", "_path", "_chunk", "_pos")
+    placed = feed.join(offsets, CHUNK)
+    number = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
+    numbered = placed.withColumn(out, number)
+    if not offsets.filter("not _together").isEmpty():
+        rank = F.row_number().over(Window.partitionBy(*CHUNK).orderBy("_pos"))
+        numbered = numbered.filter("_together").unionByName(
+            placed.filter("not _together").withColumn(out, (F.col("_offset") + rank).cast("long")))
+    return numbered.drop("_offset", "_first", "_together", "_path", "_chunk", "_pos")
 
 
 def feed_files(feed: DataFrame, source_system: str) -> DataFrame:

@@ -33,13 +33,15 @@ class PositionLedger:
     def offsets(self, landed: DataFrame) -> DataFrame:
         """The offset of every chunk seen so far; stored files new to the ledger are added first.
 
-        ``landed`` has file_name, _path and _chunk for each row of whole stored files.
+        ``landed`` has file_name, _path, _chunk and _pos for each row of whole stored files. Each
+        chunk also tells its first position, and whether the file's rows there stand side by side.
         """
         known = self._stored()
-        new = landed.select(*CHUNK)
+        new = landed.select(*CHUNK, "_pos")
         if known is not None:
             new = new.join(known.select("_path").distinct(), "_path", "left_anti")
-        counts = new.groupBy(*CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
+        counts = new.groupBy(*CHUNK).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"), (
+            F.max("_pos") - F.min("_pos") + 1 == F.count(F.lit(1))).alias("_together"))
         before = F.sum("_rows").over(Window.partitionBy("file_name").orderBy("_path", "_chunk")
                                      .rowsBetween(Window.unboundedPreceding, -1))
         placed = counts.withColumn("_offset", F.coalesce(before, F.lit(0)))
