@@ -1,19 +1,23 @@
-"""The declared rule set, table constraints and the quality gate before publishing."""
+"""The declared rule set, table constraints and the quality gate before publishing.
 
-from __future__ import annotations
+All of them check the single-load warehouse, which is the state that is published.
+"""
 
-import datetime as dt
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import quality as dq
+from strata.operators.constraints import Constraints, violations
 from strata.plans import queries as q
-from strata.plans.warehouse import ALL_TABLES, FACT
+from strata.plans.warehouse import ALL_TABLES, CHANNELS, FACT, Warehouse
 from strata.retail import normalized as nfm
 from strata.retail import star
+from strata.sources.versions import Versions
 
 BLOCKING, WARNING = "blocking", "warning"
+MOST_LAG_DAYS = 31
 
 
 def _rule(df: DataFrame, check: str, entity, dimension: str, severity: str,
@@ -32,8 +36,38 @@ def _count(df: DataFrame, check, entity, dimension, severity) -> DataFrame:
         F.col("failures").cast("long"))
 
 
+def _entity_counts(wh: Warehouse) -> DataFrame:
+    """Per entity, by how many members the 3NF table and its dimension differ."""
+    def members(table: str) -> DataFrame:
+        df = wh.table("one", table)
+        return df.filter(F.col(df.columns[0]) != -1).agg(F.count("*").alias(table))
+    return dq.union_all([members(nf).crossJoin(members(dim)).select(  # one row each
+        F.lit(entity).alias("entity"), F.abs(F.col(nf) - F.col(dim)).alias("failures")) for entity, nf, dim in q.ENTITY_PAIRS])
+
+
+def _long_texts(wh: Warehouse) -> DataFrame:
+    """Per clean text column, values longer than the warehouse keeps."""
+    parts = []
+    for channel in CHANNELS:
+        clean = wh.clean(channel)
+        limits = _lengths([f.name for f in clean.schema.fields if f.dataType.typeName() == "string"])
+        parts.append(violations(clean, Constraints(lengths=limits)).select(
+            F.concat_ws(".", F.lit(f"clean_{channel}"), "columns").alias("entity"), "violations"))
+    return dq.union_all(parts)
+
+
 def rule_report(spark: SparkSession, d: str) -> DataFrame:
-    """One row per rule and entity: severity, failures, PASS/WARN/FAIL, and the verdict."""
+    """One row per rule and entity: severity, failures, PASS/WARN/FAIL, and the verdict.
+
+    The results are written once; the verdict follows from them.
+    """
+    wh = q.warehouse(spark, d)
+    wh.load("one")
+    report = wh.store.materialize("one/_rule_results", lambda: _rule_results(spark, d, wh))
+    return report.crossJoin(dq.verdict(report).select("verdict"))  # one row
+
+
+def _rule_results(spark: SparkSession, d: str, wh: Warehouse) -> DataFrame:
     comp = q.dq_completeness(spark, d).withColumn(
         "entity", F.concat_ws(".", "table_name", "column_name"))
     uniq = q.dq_uniqueness(spark, d)
@@ -45,8 +79,8 @@ def rule_report(spark: SparkSession, d: str) -> DataFrame:
                "nf_transactions", "uniqueness", WARNING),
         _count(uniq.filter(F.col("key_column").endswith("src_id")), "unique_business_key",
                "nf_entities", "uniqueness", BLOCKING),
-        _count(q.dq_single_active(spark, d), "single_active_version", "employees",
-               "validity", BLOCKING),
+        *[_count(dq.multi_active(wh.table("one", t), "employee_src_id"), "single_active_version", t,
+                 "validity", BLOCKING) for t in ("nf_employees_scd", "dim_employees_scd")],
         _rule(q.dq_range(spark, d).withColumn(
             "entity", F.concat_ws(".", "table_name", "column_name")),
             "value_range", "entity", "validity", WARNING, "violations"),
@@ -58,9 +92,18 @@ def rule_report(spark: SparkSession, d: str) -> DataFrame:
               WARNING, "bad_intervals"),
         _rule(q.dq_sales_formula(spark, d), "sales_formula", "table_name", "accuracy", WARNING,
               "failures"),
-        _rule(q.dq_length(spark, d).withColumn(
-            "entity", F.concat_ws(".", "table_name", "column_name")),
-            "max_length", "entity", "conformity", BLOCKING, "too_long"),
+        _rule(_long_texts(wh), "max_length", "entity", "conformity", WARNING, "violations"),
+        # raw and clean keep every row, and the fact every 3NF line
+        _rule(q.recon_row_counts(spark, d).filter("layer in ('raw', 'clean', 'fact')").withColumn(
+            "entity", F.concat_ws(".", "layer", "source_system")).withColumn("f", F.abs("delta")),
+            "row_counts", "entity", "completeness", BLOCKING, "f"),
+        _rule(_entity_counts(wh), "entity_reconciliation", "entity", "consistency", BLOCKING, "failures"),
+        _rule(q.dq_freshness(spark, d).withColumn("f", (F.coalesce("lag_days", F.lit(MOST_LAG_DAYS + 1)) > MOST_LAG_DAYS)
+                                                  .cast("long")), "freshness", "layer", "timeliness", WARNING, "f"),
+        _rule(spark.createDataFrame([(c,) for c in CHANNELS], "source_system string").join(
+            q.dq_source_balance(spark, d), "source_system", "left").withColumn(
+            "f", (F.coalesce("rows", F.lit(0)) == 0).cast("long")), "source_present", "source_system",
+            "completeness", WARNING, "f"),
         _rule(q.dq_orphans(spark, d).withColumn(
             "entity", F.concat_ws(".", "child_table", "fk_column")),
             "orphans", "entity", "integrity", BLOCKING, "orphans"),
@@ -80,85 +123,88 @@ def rule_report(spark: SparkSession, d: str) -> DataFrame:
     for c in orphan_row.columns:
         rules.append(_rule(orphan_row, "fact_orphans", c.replace("_orphans", "_surr_id"),
                            "integrity", BLOCKING, c))
-    report = dq.union_all(rules)
-    report = report.withColumn("result", dq.check_result(F.col("failures"), F.col("severity")))
-    v = dq.verdict(report).select("verdict")
-    return report.crossJoin(v)
-
-
-# Declared constraints of the published tables: primary key, not-null columns, foreign keys.
-PRIMARY_KEYS = {
-    **{t: [c[1]] for t, c in nfm.COLUMNS.items() if t not in ("nf_employees_scd",
-                                                             "nf_transactions")},
-    "nf_employees_scd": ["employee_src_id", "start_dt"],
-    "nf_transactions": ["row_sig"],
-    **{t: [c[0]] for t, c in star.COLUMNS.items()},
-    FACT: ["row_sig"],
-}
+    return dq.union_all(rules).withColumn("result", dq.check_result(F.col("failures"), F.col("severity")))
+
+
+# Columns of 3NF and star tables that may be null; all others must be filled.
+OPTIONAL = frozenset("""birth_of_dt membership_dt last_purchase_dt zip_code store_name store_location_nk product_id_nk
+    product_stock product_manufacture_dt product_expiry_dt promotion_id_nk promotion_start_dt promotion_end_dt
+    delivery_id_nk engagement_id_nk customer_support_calls website_visits employee_name_nk employee_name
+    employee_position employee_salary employee_hire_date""".split())
+# Longest texts, where it is not MAX_LENGTH.
+MAX_LENGTH = 100
+LENGTHS = {"gender": 20, "marital_status": 20, "day_of_week": 20, "day_name": 20, "month_name": 20, "zip_code": 30,
+           "customer_zip_code": 30, "store_zip_code": 30, "city_src_id": 255, "address_src_id": 255,
+           "website_address": 250, "customer_src_id": 255, "store_src_id": 255, "product_src_id": 255,
+           "promotion_src_id": 255, "promotion_type_src_id": 255, "delivery_src_id": 255, "employee_src_id": 255}
+
+
+def _lengths(columns: list[str]) -> dict[str, int]:
+    return {c: LENGTHS.get(c, MAX_LENGTH) for c in columns}
+
+
+def constraints(table: str, columns: list[str], texts: list[str]) -> Constraints:
+    """The declared constraints of a warehouse table with these columns, ``texts`` among them."""
+    keys = {"mapping_transactions": ((), (("row_sig",),)), "nf_transactions": (("row_sig",), ()), FACT: (("row_sig",), ()),
+            "nf_employees_scd": (("employee_id", "start_dt"), (("employee_src_id", "start_dt"),)),
+            "dim_employees_scd": (("employee_surr_id",), (("employee_src_id", "start_dt"),))}
+    if table.startswith("mapping_"):
+        primary, unique = keys.get(table, ((), ()))
+        required = [c for c in ("row_sig", "source_system", "source_table") if c in columns]
+        required += ["employee_src_id"] if table == "mapping_employees" else []
+    else:
+        # an id and the business key it stands for
+        primary, unique = keys.get(table, ((columns[0],), ((columns[1],),)))
+        required = [c for c in columns if c not in OPTIONAL]
+    return Constraints(primary, unique, tuple(required), _lengths(texts))
+
 
 FOREIGN_KEYS = [(c, fk, p, pk) for c, fk, p, pk in q.NF_RELATIONS] + \
     [(FACT, col, dim, col) for col, dim in q.FACT_DIMS.items()] + \
     [(FACT, "transaction_date_sk", "dim_dates", "date_surr_id")]
 
 
-# Text columns that may be longer than the usual limit.
-LONGER = {"website_address": 250, "product_src_id": 255}
-
-
-def constraint_report(spark: SparkSession, d: str, max_len: int = 100) -> DataFrame:
-    """Primary key, not-null, length and foreign-key violations of every warehouse table."""
+def constraint_report(spark: SparkSession, d: str) -> DataFrame:
+    """Key, not-null, length and foreign-key violations of every warehouse table."""
     wh = q.warehouse(spark, d)
     wh.load("one")
+    return wh.store.materialize("one/_constraint_results", lambda: _constraint_results(wh))
+
+
+def _constraint_results(wh: Warehouse) -> DataFrame:
     parts = []
     for t in ALL_TABLES:
-        if t.startswith("mapping_"):
-            continue
         df = wh.table("one", t)
-        pk = PRIMARY_KEYS[t]
-        dup = dq.duplicates(df, pk).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
-        parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("primary_key").alias(
-            "constraint_type"), F.lit("+".join(pk)).alias("columns"),
-            F.col("v").cast("long").alias("violations")))
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"v__{c}") for c in pk])
-        parts.append(dq.long_form(nulls, pk, "columns", ["v"]).select(
-            F.lit(t).alias("table_name"), F.lit("not_null").alias("constraint_type"),
-            "columns", F.col("v").cast("long").alias("violations")))
-        text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"
-                and f.name != "row_sig"]
-        if text:
-            lens = df.agg(*[F.count_if(F.length(c) > LONGER.get(c, max_len)).alias(f"v__{c}")
-                             for c in text])
-            parts.append(dq.long_form(lens, text, "columns", ["v"]).select(
-                F.lit(t).alias("table_name"), F.lit("max_length").alias("constraint_type"),
-                "columns", F.col("v").cast("long").alias("violations")))
+        texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+        parts.append(violations(df, constraints(t, df.columns, texts)).select(F.lit(t).alias("table_name"), "*"))
     for child, fk, parent, pk in FOREIGN_KEYS:
         n = dq.orphans(wh.table("one", child), fk, wh.table("one", parent), pk)
         parts.append(n.select(
             F.lit(child).alias("table_name"), F.lit("foreign_key").alias("constraint_type"),
-            F.lit(f"{fk}->{parent}.{pk}").alias("columns"),
-            F.col("orphans").cast("long").alias("violations")))
-    out = dq.union_all(parts)
-    return out.withColumn("result", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
+            F.lit(f"{fk}->{parent}.{pk}").alias("columns"), F.col("orphans").alias("violations")))
+    return dq.union_all(parts).withColumn("result", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
 
 
 def gated_publish(spark: SparkSession, d: str) -> DataFrame:
-    """Ingest, load, check; publish the single-load warehouse only on a GO verdict.
-
-    Publishing writes a small pointer table naming the published state; consumers read the
-    state it names. Returns the verdict, the failing blocking checks and whether it published.
-    """
+    """Ingest, load, check; publish the single-load warehouse only on a GO verdict."""
     wh = q.warehouse(spark, d)
     wh.ingest()
     wh.load("one")
-    report = wh.store.materialize("one/_quality_report", lambda: rule_report(spark, d))
-    cons = wh.store.materialize("one/_constraint_report", lambda: constraint_report(spark, d))
-    blocking = report.filter(F.col("result") == "FAIL").count() \
-        + cons.filter(F.col("result") == "FAIL").count()
-    go = blocking == 0
-    if go:
-        pointer = spark.createDataFrame([("one", wh.store.root, dt.datetime.now())],
-                                        "state string, root string, published_ts timestamp_ntz")
-        wh.store.write("published", pointer)
-    return spark.createDataFrame(
-        [("GO" if go else "NO_GO", blocking, go)],
-        "verdict string, blocking_failures bigint, published boolean")
+    return publish_if_sound(wh, "one", [rule_report(spark, d), constraint_report(spark, d)])
+
+
+def publish_if_sound(wh: Warehouse, state: str, reports: list[DataFrame]) -> DataFrame:
+    """Make a state the published one if no report has a FAIL; else the last version stays.
+
+    Returns the verdict, the number of failures, whether it published, and the version that readers
+    now get. ``Versions.go_back`` returns to the version before.
+    """
+    versions = Versions(wh.spark, wh.store.path("published"))
+    seen = versions.latest()
+    failures = sum(r.filter(F.col("result") == "FAIL").count() for r in reports)
+    if not failures:
+        versions.publish({"state": state, "root": wh.store.root}, seen)
+    current = versions.current() or {}
+    return wh.spark.createDataFrame(
+        [("NO_GO" if failures else "GO", failures, not failures, current.get("state"))],
+        "verdict string, blocking_failures bigint, published boolean, published_state string")
