@@ -12,6 +12,7 @@ from strata.functions.cleanse import NA
 from strata.plans.queries import AS_OF, warehouse
 from strata.plans.warehouse import CHANNELS, DIM_TABLES, FACT, NF_TABLES, replace_months, write_months
 from strata.retail import clean, mapping, spec, star
+from strata.sources import feeds
 
 MONTH = "2024-05"
 _MONEY = "decimal(38,2)"
@@ -73,24 +74,32 @@ def sales_of_month(spark: SparkSession, tables: str, month: str = MONTH) -> Data
 
 
 def redelivered_file_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Files sent again under a loaded name, with the rows removed and added since."""
-    parts = []
+    """Files sent again under a loaded name, with the rows removed and added since.
+
+    A content hash per file and delivery tells which files changed. Only their rows are compared.
+    """
+    store, parts = warehouse(spark, tables).store, []
     for channel in CHANNELS:
         columns = ["file_name", *spec.FEED_COLUMNS[channel]]
-        old = spark.read.parquet(f"{tables}/{channel}_loaded.parquet").select(*columns)
-        new = spark.read.parquet(f"{tables}/{channel}_feed.parquet").select(*columns)
-        both = old.select("file_name").distinct().join(new.select("file_name").distinct(), "file_name")
+        old, new = (spark.read.parquet(f"{tables}/{channel}_{kind}.parquet").select(*columns) for kind in ("loaded", "feed"))
+
+        def hashes(rows: DataFrame, kind: str, channel: str = channel) -> DataFrame:
+            return store.materialize(f"file_hashes/{channel}_{kind}", lambda: rows.groupBy("file_name").agg(
+                F.count("*").alias(f"rows_{kind}"), feeds.content_hash(spec.FEED_COLUMNS[channel]).alias(f"hash_{kind}")))
+
+        files = hashes(old, "loaded").join(hashes(new, "now"), "file_name")
+        differs = F.col("hash_loaded") != F.col("hash_now")
         rows = (old.withColumns({"was": F.lit(1), "now": F.lit(0)})
                 .union(new.withColumns({"was": F.lit(0), "now": F.lit(1)}))
-                .join(both, "file_name", "left_semi").groupBy(*columns)
+                .join(files.filter(differs), "file_name", "left_semi").groupBy(*columns)
                 .agg(F.sum("was").alias("was"), F.sum("now").alias("now")))
-        parts.append(rows.groupBy("file_name").agg(
-            F.sum("was").alias("rows_loaded"), F.sum("now").alias("rows_now"),
+        changes = rows.groupBy("file_name").agg(
             F.sum(F.greatest(F.col("was") - F.col("now"), F.lit(0))).alias("rows_removed"),
             F.sum(F.greatest(F.col("now") - F.col("was"), F.lit(0))).alias("rows_added"))
-            .select(F.lit(channel).alias("source_system"), "*"))
-    return reduce(DataFrame.unionByName, parts).withColumn(
-        "changed", F.col("rows_removed") + F.col("rows_added") > 0)
+        parts.append(files.join(changes, "file_name", "left").fillna(0, ["rows_removed", "rows_added"]).select(
+            F.lit(channel).alias("source_system"), "file_name", "rows_loaded", "rows_now", "rows_removed", "rows_added",
+            differs.alias("changed")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def corrected_sale_lines(spark: SparkSession, tables: str) -> DataFrame:

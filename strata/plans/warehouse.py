@@ -188,9 +188,11 @@ class Warehouse:
             _, lt = feeds.batch_of_file("file_name", spec.BATCH_OF_FILE)
             files = files.select("source_system", "file_name", lt.alias("load_type"),
                                  F.col("rows").alias("rows_read"))
-            self._register(files.withColumns({"rows_loaded": F.lit(0).cast("long"),
+            self._register(files.withColumns({"rows_loaded": F.lit(0).cast("long"), "file_hash": F.lit(None).cast("string"),
                                               "status": F.lit("IN_PROGRESS")}))
-            run_together({ch: lambda _, ch=ch: self.clean(ch) for ch in CHANNELS})
+            run_together({ch: lambda _, ch=ch: self.raw(ch) for ch in CHANNELS})
+            run_together({ch: lambda _, ch=ch: self.clean(ch) for ch in CHANNELS}
+                         | {"hashes": lambda _: self.file_hashes()})
             loaded = [self.clean(ch).groupBy(F.col("source_file_name").alias("file_name"))
                       .agg(F.count(F.lit(1)).alias("rows_loaded"))
                       .withColumn("source_system", F.lit(ch)) for ch in CHANNELS]
@@ -198,12 +200,18 @@ class Warehouse:
                 loaded[0].unionByName(loaded[1]), ["source_system", "file_name"], "left").select(
                     "source_system", "file_name", "load_type", "rows_read",
                     F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-                    F.lit("DONE").alias("status")))
+                    F.lit("DONE").alias("status")).join(self.file_hashes(), ["source_system", "file_name"], "left"))
             self._register(outcomes)
             self._record_batch(outcomes, start)
-            self.store.write("ingest/file_outcomes", outcomes)
+            self.store.write("ingest/file_outcomes", outcomes.drop("file_hash"))
         return self.store.read("ingest/file_outcomes")
 
+    def file_hashes(self) -> DataFrame:
+        """The content hash of every file that was loaded."""
+        return self.store.materialize("ingest/file_hashes", lambda: reduce(DataFrame.unionByName, [
+            self.raw(ch).groupBy(F.lit(ch).alias("source_system"), F.col("source_file_name").alias("file_name"))
+            .agg(feeds.content_hash(spec.FEED_COLUMNS[ch]).alias("file_hash")) for ch in CHANNELS]))
+
     def _register(self, outcomes: DataFrame) -> None:
         """Write the file registry: the delivered one, with these files as they stand now."""
         reg = self.source("file_registry")
@@ -217,7 +225,7 @@ class Warehouse:
             F.concat(F.lit("/landing/"), F.col("source_system"), F.lit("/"),
                      F.col("file_name")).alias("file_path"),
             F.lit(None).cast("date").alias("file_period"),
-            F.lit(None).cast("string").alias("file_hash"), "status", ts.alias("arrival_ts"),
+            "file_hash", "status", ts.alias("arrival_ts"),
             F.when(F.col("status") == "DONE", ts).alias("processed_ts"),
             F.lit(1).cast("long").alias("batch_id"), "rows_read", "rows_loaded",
             F.lit(None).cast("string").alias("error_message"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.sources.positions import CHUNK
@@ -51,6 +51,17 @@ def with_row_numbers(feed: DataFrame, offsets: DataFrame, out: str = "source_row
     return numbered.drop("_offset", "_first", "_together", "_path", "_chunk", "_pos")
 
 
+def content_hash(columns: list[str]) -> Column:
+    """Aggregate: a hash of all rows that ignores their order and counts repeated ones.
+
+    It adds up two hashes per row, so files with equal rows have equal hashes however they are
+    stored. A null differs from an empty text.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(20,0)")) for seed in (1, 2)]
+    return F.sha2(F.concat_ws(",", F.count(F.lit(1)), *sums), 256)
+
+
 def feed_files(feed: DataFrame, source_system: str) -> DataFrame:
     """One row per delivered file with its row count (repeated rows included)."""
     return feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")) \
