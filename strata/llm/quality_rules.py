@@ -157,7 +157,7 @@ def judge(docs: DataFrame) -> DataFrame:
     A text fails the base rules with under 20 words or with over 30 % of its words in repeated
     8-word windows. The others are compared within their language and source; groups of under
     200 texts join those of their language, and where these are too few as well, all such
-    texts form one group. In a group that is still that small no text is rejected. Null
+    texts form one group. If that is still too small, its texts are compared with all texts. Null
     languages and sources are values like others, null and empty texts fail, repeated rows are
     judged each. Columns besides doc_id, text, lang and source are ignored.
     """
@@ -184,12 +184,14 @@ def judge(docs: DataFrame) -> DataFrame:
     strata = (merged.join(total, "stratum").select(
         "fine", F.when(F.col("texts") >= LEAST_GROUP, F.col("stratum")).otherwise("rest").alias("stratum")))
     final = strata.checkpoint()
-    measured = outlier_distances(passed.join(final, "fine").drop("fine", "coarse").checkpoint())
-    few = (sizes.join(final, "fine").groupBy("stratum").agg(F.sum("count").alias("texts"))
-           .filter(F.col("texts") < LEAST_GROUP).select("stratum").withColumn("few", F.lit(True)))
-    judged = measured.join(few, "stratum", "left").select(
-        "doc_id", *COUNTS, "base_failed",
-        (F.coalesce("few", F.lit(False)) | (F.col("distance") <= FARTHEST)).alias("kept"), "distance")
+    grouped = passed.join(final, "fine").drop("fine", "coarse").checkpoint()
+    measured = outlier_distances(grouped)
+    # one row per stratum
+    sizes = {r.stratum: r.texts for r in sizes.join(final, "fine").groupBy("stratum").agg(F.sum("count").alias("texts")).collect()}
+    if 0 < sizes.get("rest", 0) < LEAST_GROUP and len(sizes) > 1:
+        everyone = outlier_distances(grouped.withColumns({"few": F.col("stratum") == "rest", "stratum": F.lit("all")}))
+        measured = measured.filter("stratum <> 'rest'").unionByName(everyone.filter("few").drop("few"))
+    judged = measured.select("doc_id", *COUNTS, "base_failed", (F.col("distance") <= FARTHEST).alias("kept"), "distance")
     return judged.unionByName(counted.filter("base_failed").select(
         "doc_id", *COUNTS, "base_failed", F.lit(False).alias("kept"),
         F.lit(None).cast("double").alias("distance")))

@@ -19,10 +19,8 @@ from strata.llm.texts import NON_WORD, Words, filter_texts, labelled_texts, map_
 BUCKETS = 1 << 18
 PER_CLASS = 4000
 THRESHOLD = 0.7
-# log-odds of a sentence without telling words while fitting: low, but with a slope to learn from
+# log-odds of a sentence without telling words: low, but with a slope to learn from
 PLAIN = -9.0
-# log-odds below which a sentence counts as clean and adds nothing to its text's score
-DOUBTFUL = -3.0
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
@@ -56,6 +54,14 @@ class Sentences:
         return np.add.reduceat(weights[self.features].sum(axis=1, dtype=np.float64), self.first_word)
 
 
+def _beyond_plain(logits: np.ndarray, bias: float) -> np.ndarray:
+    """What each sentence adds to its text's noisy-or, less what one without telling words would.
+
+    So plain sentences add nothing, however many a text has.
+    """
+    return np.logaddexp(0, logits) - np.logaddexp(0, bias)
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -67,10 +73,8 @@ class ToxicityModel:
     def text_scores(self, sentences: Sentences, logits: np.ndarray) -> np.ndarray:
         """Probability that each text is toxic, from its sentences' log-odds.
 
-        Only doubtful sentences add up. The tiny odds of plain ones would make any text toxic
-        that is long enough.
         """
-        added = np.where(logits > DOUBTFUL, np.logaddexp(0, logits), 0)
+        added = _beyond_plain(logits, self.bias)
         return -np.expm1(-np.bincount(sentences.text, weights=added, minlength=len(sentences.words)))
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -111,10 +115,11 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 150, rate: float = 0.
         count += len(lengths)
     sentence, bucket, text = map(np.concatenate, (sentences, buckets, owners))
     seen = np.full(BUCKETS, 1e-2)
+    weights[telling] = 1.0
     for _ in range(epochs):
         logits = np.bincount(sentence, weights=weights[bucket], minlength=count) + bias
         p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
-        total = np.bincount(text, weights=np.logaddexp(0, logits), minlength=len(labels))[text]
+        total = np.bincount(text, weights=_beyond_plain(logits, bias), minlength=len(labels))[text]
         slope = np.where(toxic[text], -p / np.expm1(np.clip(total, 1e-9, 50)), p)
         gradient = np.bincount(bucket, weights=slope[sentence], minlength=BUCKETS)
         gradient[telling] += sparsity

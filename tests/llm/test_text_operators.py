@@ -359,3 +359,26 @@ def test_pages_with_many_unclosed_tags_take_linear_time():
     for tag in ("<div>", "<div class='widget'>", "<b id=ad>", "<article>"):
         html_text.main_text(f"{tag}some text, and more. " * 40_000)
     assert time.process_time() - start < 30
+
+
+def test_a_small_group_can_lose_an_outlier(spark):
+    rng = random.Random(12)
+    rows = [(i, words(rng, rng.randint(40, 120)), "en", "a") for i in range(300)]
+    rows += [(1000 + i, words(rng, rng.randint(40, 120)), "xx", "b") for i in range(50)]
+    rows.append((2000, " ".join(w + "$$$" for w in words(rng, 60).split()), "xx", "b"))
+    for table in (rows, rows[300:]):
+        docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+        assert [r.doc_id for r in quality_rules.judge(docs).collect() if not r.kept] == [2000]
+    assert quality_rules.judge(docs.limit(0)).count() == 0
+
+
+def test_noisy_or_of_sentences_equals_its_formula():
+    rng = np.random.default_rng(3)
+    model = toxicity.ToxicityModel(rng.exponential(2, toxicity.BUCKETS).astype(np.float32), toxicity.PLAIN)
+    texts_ = ["one two. three four! five", "", "six\nseven eight", None]
+    sentences = toxicity.Sentences(pa.array(texts_))
+    odds = model.sentence_logits(sentences)
+    want = np.ones(4)
+    for text, x in zip(sentences.text, odds):
+        want[text] *= (1 + np.exp(toxicity.PLAIN)) / (1 + np.exp(x))
+    assert np.allclose(model.score(pa.array(texts_)), 1 - want)
