@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import NA
 from strata.plans.queries import AS_OF, warehouse
-from strata.plans.warehouse import CHANNELS, DIM_TABLES, FACT, NF_TABLES, replace_months, write_months
+from strata.plans.warehouse import CHANNELS, DIM_TABLES, FACT, NF_TABLES, clear_months, month_names, write_months
 from strata.retail import clean, mapping, spec, star
 from strata.sources import feeds
 
@@ -197,12 +197,11 @@ def fact_new_months_load(spark: SparkSession, tables: str) -> DataFrame:
     old = wh.table("b1", FACT)
     last = old.agg(F.date_format(F.max("transaction_date"), "yyyy-MM").alias("last"))
     months = (wh.table("b2", "nf_transactions")
-              .groupBy(F.date_format("transaction_dt", "yyyy-MM").alias("txn_month"))
-              .agg(F.count("*").alias("nf_rows"), F.sum("total_sales").alias("nf_sales"))
+              .groupBy("txn_month").agg(F.count("*").alias("nf_rows"), F.sum("total_sales").alias("nf_sales"))
               .crossJoin(F.broadcast(last))
               .withColumn("loaded", F.coalesce(F.col("txn_month") > F.col("last"), F.lit(True))))
     new = star.fact_rows({t: wh.table("b2", t) for t in NF_TABLES}, {t: wh.table("b2", t) for t in DIM_TABLES},
-                         wh.run_ts, months.filter("loaded"))
+                         wh.run_ts, month_names(months.filter("loaded")))
     path = wh.store.path("fact_new_months")
     write_months(new, path)
     fact = old.unionByName(spark.read.schema(new.schema).parquet(path)).groupBy("txn_month").agg(
@@ -227,7 +226,7 @@ def fact_rolling_window(spark: SparkSession, tables: str, as_of: dt.date = AS_OF
     schema = _table(spark, tables, FACT).schema
     old = spark.read.schema(schema).parquet(paths["fact"]).filter(F.col("txn_month") < first)
     write_months(old, paths["archive"])
-    replace_months(spark.createDataFrame([], schema), paths["fact"], old.select("txn_month"))
+    clear_months(spark, schema, paths["fact"], month_names(old))
     return reduce(DataFrame.unionByName, [
         spark.read.schema(schema).parquet(path).groupBy("txn_month", F.lit(kind).alias("location"))
         .agg(F.count("*").alias("rows"), F.sum("total_sales").cast(_MONEY).alias("sales"))

@@ -20,6 +20,7 @@ from strata.plans.warehouse import (ALL_TABLES, DIM_TABLES, FACT, MAPPING_TABLES
                                     Warehouse, replace_months)
 from strata.retail import clean as clean_mod
 from strata.retail import history, spec, star
+from strata.retail.normalized import COLUMNS
 
 AS_OF = dt.datetime(2024, 7, 1)
 REBUILD_MONTH = "2024-05"
@@ -211,7 +212,11 @@ nf_products = _nf("nf_products")
 nf_promotions = _nf("nf_promotions")
 nf_deliveries = _nf("nf_deliveries")
 nf_engagements = _nf("nf_engagements")
-nf_transactions = _nf("nf_transactions")
+
+
+def nf_transactions(spark, d):
+    """Sale lines of the single-load warehouse with the ids of their entities."""
+    return _one(spark, d, "nf_transactions").select(*COLUMNS["nf_transactions"])
 
 
 def nf_employees_history(spark, d):
@@ -268,9 +273,8 @@ def fact_month_rebuild(spark, d, month: str = REBUILD_MONTH):
     wh.load("one")
     nf = {t: wh.table("one", t) for t in NF_TABLES}
     dims = {t: wh.table("one", t) for t in DIM_TABLES}
-    months = spark.createDataFrame([(month,)], "txn_month string")
-    rows = star.fact_rows(nf, dims, wh.run_ts, months)
-    replace_months(rows, wh.store.path(f"{FACT}/load=one"), months)
+    rows = star.fact_rows(nf, dims, wh.run_ts, [month])
+    replace_months(rows, wh.store.path(f"{FACT}/load=one"), [month])
     return wh.table("one", FACT).filter(F.col("txn_month") == month)
 
 
@@ -884,10 +888,13 @@ def daily_sales_latest(spark, d, n: int = 31):
 
 
 def recent_transactions(spark, d, as_of: dt.datetime = AS_OF, days: int = 30):
-    """Sales since as-of minus 30 days with their customer, product and store keys."""
+    """Sales since as-of minus 30 days with their customer, product and store keys.
+
+    Only the months since then are read.
+    """
     since = as_of - dt.timedelta(days=days)
     t = _one(spark, d, "nf_transactions").filter(
-        F.col("transaction_dt") >= F.lit(since).cast("timestamp_ntz"))
+        (F.col("txn_month") >= f"{since:%Y-%m}") & (F.col("transaction_dt") >= F.lit(since).cast("timestamp_ntz")))
     c = _one(spark, d, "nf_customers").select("customer_id", "customer_src_id")
     p = _one(spark, d, "nf_products").select("product_id", "product_src_id")
     s = _one(spark, d, "nf_stores").select("store_id", "store_src_id")

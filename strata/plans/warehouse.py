@@ -4,6 +4,7 @@ Storage layout under the warehouse root::
 
     ingest/raw_<channel>, ingest/clean_<channel>, ingest/file_registry, ingest/batch_run
     <table>/load=<state>/             insert-only tables: each load writes only its new rows
+    nf_transactions/load=<state>/txn_month=yyyy-MM/    sale lines, stored by month too
     <state>/<table>/                  tables with updates (Type 1, Type 2): one snapshot per load
     fct_transactions/load=<state>/txn_month=yyyy-MM/   the fact: each load writes the months it built
     etl_log/                          append-only audit of every step
@@ -24,6 +25,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators.merge import ACTION
 from strata.retail import clean as clean_mod
@@ -48,6 +50,7 @@ NF_TABLES = ["nf_states", "nf_cities", "nf_addresses", "nf_product_categories",
              "nf_employees_scd", "nf_transactions"]
 DIM_TABLES = ["dim_customers", "dim_stores", "dim_products", "dim_promotions",
               "dim_deliveries", "dim_engagements", "dim_employees_scd", "dim_dates"]
+SALES = "nf_transactions"
 FACT = "fct_transactions"
 ALL_TABLES = MAPPING_TABLES + NF_TABLES + DIM_TABLES + [FACT]
 
@@ -76,7 +79,7 @@ INPUTS = {
     "dim_employees_scd": ["nf_employees_scd"], "dim_dates": ["nf_transactions"], FACT: ["nf_transactions"]}
 ACTIONS = ("insert", "update", "close", "open", "keep")
 # Part of the warehouse folder name: a change in table layout or load rules starts afresh.
-LAYOUT_VERSION = "w5"
+LAYOUT_VERSION = "w6"
 
 
 # Steps of a load that run at a time. Most are small, and their jobs fill a cluster only together.
@@ -295,12 +298,21 @@ class Warehouse:
                 written = next(s for s in reversed(self.chain(state)) if self.is_written(s, table))
                 df = self.store.read(self._snapshot_name(written, table))
             else:
-                chain = self.chain(state)
-                df = self.spark.read.parquet(self.store.path(table)) \
-                         .filter(F.col("load").isin(chain)).drop("load")
+                df = self._increments(table).filter(F.col("load").isin(self.chain(state))).drop("load")
             self._tables[key] = df.drop(ACTION)
         return self._tables[key]
 
+    def _increments(self, table: str) -> DataFrame:
+        """What all loads added to an insert-only table; ``load`` names the load."""
+        reader = self.spark.read
+        if table == SALES:  # a load without sales leaves no file to take the columns from
+            reader = reader.schema(f"{nfm.TRANSACTION_SCHEMA}, {ACTION} string, load string, txn_month string")
+        return reader.parquet(self.store.path(table))
+
+    def added(self, state: str, table: str) -> DataFrame:
+        """The rows that one load added to an insert-only table."""
+        return self._increments(table).filter(F.col("load") == state).drop("load", ACTION)
+
     def _fact_months_name(self, state: str) -> str:
         return f"{FACT}_months/load={state}"
 
@@ -330,6 +342,9 @@ class Warehouse:
         df = df.observe(obs, *[F.count_if(F.col(ACTION) == a).alias(a) for a in ACTIONS])
         if table in SNAPSHOT_TABLES:
             self.store.write(self._snapshot_name(state, table), df)
+        elif table == SALES:
+            self.store.write(self._increment_name(state, table), df.hint("rebalance", "txn_month"),
+                             partition_by=["txn_month"])
         else:
             self.store.write(self._increment_name(state, table), df)
         return {a: n for a, n in obs.get.items() if n}
@@ -390,8 +405,9 @@ class Warehouse:
             return months.agg(F.coalesce(F.sum(F.greatest(F.col("rows") - F.col("rows_before"), F.lit(0))),
                                          F.lit(0)).alias("insert"),
                               *[F.lit(0).cast("long").alias(a) for a in ACTIONS[1:]])
-        name = self._snapshot_name if table in SNAPSHOT_TABLES else self._increment_name
-        return self.store.read(name(state, table)).agg(
+        changes = self.store.read(self._snapshot_name(state, table)) if table in SNAPSHOT_TABLES \
+            else self._increments(table).filter(F.col("load") == state)
+        return changes.agg(
             *[F.count_if(F.col(ACTION) == a).alias(a) for a in ACTIONS])
 
     def audit_log(self) -> DataFrame:
@@ -447,8 +463,7 @@ class Warehouse:
     def employee_increment(self, state: str) -> DataFrame:
         """The employee observations one load added to the mapping table."""
         self.mapping(state, only=["mapping_employees"])
-        return self.spark.read.parquet(self.store.path("mapping_employees")) \
-                   .filter(F.col("load") == state).drop("load", ACTION)
+        return self.added(state, "mapping_employees")
 
     def _finish_before(self, state: str, layer: Callable[[str], dict]) -> None:
         """Complete a layer of the previous load, which the steps of this one continue."""
@@ -472,7 +487,7 @@ class Warehouse:
             "nf_addresses": lambda nf, prev: nfm.load_addresses(m, nf["nf_cities"], prev, ts),
             "nf_customers": lambda nf, prev: nfm.load_customers(m, nf["nf_addresses"], prev, ts),
             "nf_stores": lambda nf, prev: nfm.load_stores(m, nf["nf_addresses"], prev, ts),
-            "nf_transactions": lambda nf, prev: nfm.load_transactions(m, nf, prev, ts),
+            SALES: lambda nf, prev: nfm.load_transactions(self.added(state, "mapping_transactions"), nf, ts),
         }
         return self._layer(state, loaders)
 
@@ -515,10 +530,7 @@ class Warehouse:
 
     def new_months(self, state: str) -> DataFrame:
         """Months holding a 3NF line inserted by this load."""
-        new = self.spark.read.parquet(self.store.path("nf_transactions")) \
-                  .filter(F.col("load") == state)
-        return new.groupBy(F.date_format(F.to_date("transaction_dt"), "yyyy-MM")
-                           .alias("txn_month")).agg(F.count(F.lit(1)).alias("new_rows"))
+        return self.added(state, SALES).groupBy("txn_month").agg(F.count(F.lit(1)).alias("new_rows"))
 
     def fact(self, state: str) -> DataFrame:
         """Build (first load) or rebuild the touched months (later loads) of the fact.
@@ -537,7 +549,7 @@ class Warehouse:
             path = self.store.path(self._increment_name(state, FACT))
             try:
                 chosen = None if len(chain) == 1 else self.new_months(state).select("txn_month")
-                rows = star.fact_rows(nf, dims, self.run_ts, chosen)
+                rows = star.fact_rows(nf, dims, self.run_ts, None if chosen is None else month_names(chosen))
                 write_months(rows, path)
                 self.store.write(self._fact_months_name(state), self._month_counts(state, rows, chosen))
             except Exception as exc:
@@ -597,11 +609,20 @@ def write_months(rows: DataFrame, path: str) -> None:
         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
-def replace_months(rows: DataFrame, path: str, months: DataFrame) -> None:
+def month_names(rows: DataFrame) -> list[str]:
+    """The months that rows lie in: as many as the calendar has."""
+    return sorted(r[0] for r in rows.select("txn_month").distinct().collect() if r[0])
+
+
+def replace_months(rows: DataFrame, path: str, months: list[str]) -> None:
     """Replace the chosen months of a stored fact; one without rows is cleared."""
-    write_months(rows, path)
-    empty = months.select("txn_month").distinct().join(
-        rows.select("txn_month").distinct(), "txn_month", "left_anti")
-    for r in empty.collect():
-        rows.drop("txn_month").limit(0).write.mode("overwrite").parquet(
-            f"{path}/txn_month={r['txn_month']}")
+    found = Observation()
+    write_months(rows.observe(found, *[F.count_if(F.col("txn_month") == m).alias(m) for m in months]), path)
+    clear_months(rows.sparkSession, rows.schema, path, [m for m in months if not found.get[m]])
+
+
+def clear_months(spark: SparkSession, schema: StructType, path: str, months: list[str]) -> None:
+    """Leave no rows in these months of a stored fact."""
+    empty = spark.createDataFrame([], schema).drop("txn_month")
+    for month in months:
+        empty.write.mode("overwrite").parquet(f"{path}/txn_month={month}")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import composite_key, signature, utc_time_text
-from strata.operators.merge import absent, survive
+from strata.operators.merge import absent
 from strata.retail import spec
 
 NA = spec.NA
@@ -215,9 +215,20 @@ def transaction_lines(clean: dict[str, DataFrame], run_ts) -> DataFrame:
     return _union([_transaction_lines(df, ch, run_ts) for ch, df in clean.items()])
 
 
+def least_lines(lines: DataFrame) -> DataFrame:
+    """Per signature, the least line by the remaining columns (ascending, NULLs last).
+
+    A minimum is combined before the shuffle, so a signature with very many lines is no burden.
+    """
+    rest = [c for c in TRANSACTION_COLUMNS if c != "row_sig"]
+    key = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in rest])
+    least = lines.groupBy("row_sig").agg(F.min(key).alias("_least"))
+    return least.select(*["row_sig" if c == "row_sig" else F.col(f"_least.{c}.v").alias(c) for c in TRANSACTION_COLUMNS])
+
+
 def map_transactions(clean: dict[str, DataFrame], run_ts) -> DataFrame:
     """One line per signature: the least line by the remaining columns, ascending."""
-    return survive(transaction_lines(clean, run_ts), ["row_sig"], [])
+    return least_lines(transaction_lines(clean, run_ts))
 
 
 def append_new(candidates: DataFrame, existing: DataFrame | None, guard: list[str],

@@ -309,12 +309,22 @@ LOOKUPS = [
 ]
 
 
-def load_transactions(m, nf: dict[str, DataFrame], prev, run_ts):
-    """Unseen signatures, with eight entity ids resolved (or -1); NULL measures become 0."""
-    mt = m["mapping_transactions"]
-    if prev is not None:
-        mt = mt.join(prev.select("row_sig"), "row_sig", "left_anti")
-    df = mt
+# How sale lines are stored: by month, so that recent sales and month rebuilds read few files.
+TRANSACTION_SCHEMA = """
+    transaction_id string, transaction_dt timestamp_ntz, total_sales decimal(10,2), payment_method string,
+    quantity int, unit_price decimal(10,2), discount_applied decimal(10,2), day_of_week string,
+    week_of_year int, month_of_year int, store_id bigint, customer_id bigint, promotion_id bigint,
+    delivery_id bigint, product_id bigint, engagement_id bigint, city_id bigint, employee_id bigint,
+    row_sig string, source_system string, source_table string, insert_dt timestamp_ntz"""
+
+
+def load_transactions(added: DataFrame, nf: dict[str, DataFrame], run_ts) -> DataFrame:
+    """Sale lines that a load added, with eight entity ids resolved (or -1); NULL measures become 0.
+
+    ``added`` holds the load's own rows of the mapping table, whose signatures no earlier load had.
+    ``txn_month`` is the month (yyyy-MM) of the sale.
+    """
+    df = added
     for lk, table, key, idc, out, sentinels in LOOKUPS:
         dim = _members(nf[table])
         df = lookup(df, dim, lk, key, idc, out, sentinels=sentinels, salt="row_sig")
@@ -328,8 +338,5 @@ def load_transactions(m, nf: dict[str, DataFrame], prev, run_ts):
         "unit_price": F.coalesce("unit_price", zero_money),
         "discount_applied": F.coalesce("discount_applied", zero_money),
     })
-    new = df.select(*COLUMNS["nf_transactions"]).withColumn(ACTION, F.lit("insert"))
-    if prev is None:
-        return new
-    return prev.select(*COLUMNS["nf_transactions"]).withColumn(ACTION, F.lit("keep")) \
-               .unionByName(new)
+    return df.select(*COLUMNS["nf_transactions"], F.lit("insert").alias(ACTION),
+                     F.date_format(F.to_date("transaction_dt"), "yyyy-MM").alias("txn_month"))

@@ -233,16 +233,15 @@ def load_dim_dates(transactions: DataFrame, prev, run_ts) -> DataFrame:
 
 
 def fact_rows(nf: dict[str, DataFrame], dims: dict[str, DataFrame], run_ts,
-              months: DataFrame | None = None) -> DataFrame:
+              months: list[str] | None = None) -> DataFrame:
     """Fact lines of nf_transactions (optionally only some months), with dimension surrogates.
 
-    A line whose date has no calendar row is left out. The employee id is turned into its
+    Of the stored sale lines, only the files of these months are read. A line whose date has no calendar row is left out. The employee id is turned into its
     text key, then into the active version of the employee dimension.
     """
-    t = nf["nf_transactions"].withColumn("transaction_date", F.to_date("transaction_dt")) \
-                             .withColumn("txn_month", F.date_format("transaction_date", "yyyy-MM"))
+    t = nf["nf_transactions"].withColumn("transaction_date", F.to_date("transaction_dt"))
     if months is not None:
-        t = t.join(F.broadcast(months.select("txn_month").distinct()), "txn_month", "left_semi")
+        t = t.filter(F.col("txn_month").isin(months))
     cal = dims["dim_dates"].select(F.col("full_date").alias("transaction_date"),
                                    F.col("date_surr_id").alias("transaction_date_sk"))
     t = t.join(F.broadcast(cal), "transaction_date", "inner")

@@ -26,6 +26,13 @@ from strata.sources.store import TableStore
 
 CHANNELS = ("offline", "online")
 
+# Signatures never expire, so their state must be able to outgrow memory; checkpoints write only changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class FeedStream:
     """One channel's feed files, streamed from a landing folder into a clean table.
@@ -84,15 +91,6 @@ def stream_ingest(wh) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _least_line(lines: DataFrame) -> DataFrame:
-    """Per signature, the least line by the remaining columns (ascending, NULLs last)."""
-    rest = [c for c in mp.TRANSACTION_COLUMNS if c != "row_sig"]
-    key = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
-                     for c in rest])
-    return lines.groupBy("row_sig").agg(F.min(key).alias("_least")) \
-                .select("row_sig", *[F.col(f"_least.{c}.v").alias(c) for c in rest])
-
-
 def stream_dedup(wh) -> DataFrame:
     """One row per signature over the streamed clean rows of both channels."""
     spark = wh.spark
@@ -106,15 +104,22 @@ def stream_dedup(wh) -> DataFrame:
         s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
         streams.append(mp._transaction_lines(s, ch, wh.run_ts))
     lines = streams[0].unionByName(streams[1])
-    state = _least_line(lines)
+    state = mp.least_lines(lines)
 
     def write_batch(batch: DataFrame, epoch_id: int):
         batch.write.mode("overwrite").parquet(f"{base}/updates/epoch={epoch_id}")
 
-    q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", f"{base}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{base}/_checkpoint")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     updates = spark.read.parquet(f"{base}/updates").drop("epoch")
-    final = _least_line(updates.select(*mp.TRANSACTION_COLUMNS))
+    final = mp.least_lines(updates.select(*mp.TRANSACTION_COLUMNS))
     return final.select("row_sig", "transaction_id", "transaction_dt", "source_system")

@@ -1,9 +1,13 @@
 """Properties of a warehouse built end to end from the smallest data folder."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import queries as q
+from strata.plans.warehouse import DIM_TABLES, NF_TABLES, replace_months, write_months
+from strata.retail import star
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +80,27 @@ def test_replayed_increment_changes_nothing(spark, folder):
     for table in ("nf_customers", "nf_employees_scd", "dim_products", "fct_transactions"):
         before, after = wh.table("b2", table), wh.table("replay", table)
         assert before.count() == after.count() and after.exceptAll(before).count() == 0
+
+
+def test_sales_are_read_by_month(spark, folder):
+    plan = q.recent_transactions(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*txn_month[^\]]* >= 2024-06", plan)
+    wh = q.warehouse(spark, folder)
+    rows = star.fact_rows({t: wh.table("one", t) for t in NF_TABLES}, {t: wh.table("one", t) for t in DIM_TABLES},
+                          wh.run_ts, ["2024-05"])
+    assert re.search(r"PartitionFilters: \[[^\]]*txn_month[^\]]* = 2024-05", rows._jdf.queryExecution().executedPlan().toString())
+    months = {r.txn_month for r in rows.select("txn_month").distinct().collect()}
+    assert months == {"2024-05"}
+
+
+def test_replaced_months_leave_others_alone(spark, tmp_path):
+    path, schema = str(tmp_path / "fact"), "line int, txn_month string"
+    write_months(spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, "2024-03")], schema), path)
+    replace_months(spark.createDataFrame([(4, "2024-02")], schema), path, ["2024-02", "2024-03"])
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(path).collect())) == [(1, "2024-01"), (4, "2024-02")]
+
+
+def test_streamed_lines_keep_one_per_signature(spark, folder):
+    streamed = q.stream_transaction_dedup(spark, folder)
+    stored = q.map_transactions(spark, folder).select(*streamed.columns)
+    assert streamed.count() == stored.count() and streamed.exceptAll(stored).count() == 0
