@@ -23,6 +23,7 @@ from strata.sources.store import checkpoint_folder
 SHINGLE_WORDS = 3
 MOST_BITS = 3
 SEED = 42
+MANY = 4096  # fingerprints under one index key from which their other bits are indexed too
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -75,22 +76,55 @@ def _index_keys(most_bits: int) -> Column:
     return F.array(*keys)
 
 
+def _close_pairs(keys: np.ndarray, prints: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of fingerprints that share a key and differ in few bits; keys come sorted."""
+    first, step = np.arange(len(keys)), 0
+    while len(first):
+        step += 1
+        first = first[first + step < len(keys)]
+        first = first[keys[first] == keys[first + step]]
+        close = first[np.bitwise_count(prints[first] ^ prints[first + step]) <= most_bits]
+        if len(close):
+            yield close, close + step
+
+
+def _close_pairs_of_many(prints: np.ndarray, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same for many distinct fingerprints under one key, by an index of their other bits.
+
+    Bits are dealt to segments from the most evenly spread to those that all share, so each
+    segment tells fingerprints apart. One segment differs by one bit at most, as in the first index.
+    """
+    spread = [abs(np.count_nonzero(prints & np.uint64(1 << bit)) * 2 - len(prints)) for bit in range(64)]
+    bits, segments = np.argsort(spread, kind="stable").tolist(), (most_bits + 2) // 2
+    for s in range(segments):
+        segment = sum(1 << bit for bit in bits[s::segments])
+        for bit in bits[s::segments]:
+            keys = prints & np.uint64(segment & ~(1 << bit))
+            order = np.argsort(keys)
+            for a, b in _close_pairs(keys[order], prints[order], most_bits):
+                yield order[a], order[b]
+
+
 def _links(batches: Iterator[pa.RecordBatch], most_bits: int) -> Iterator[pa.RecordBatch]:
     """Compare the fingerprints that share a key; rows come sorted by key.
 
     Yields a spanning forest of the links found, not every pair.
     """
+    def pairs(keys: np.ndarray, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+        sizes = np.diff(np.r_[starts, len(keys)])
+        few = np.flatnonzero(np.repeat(sizes <= MANY, sizes))
+        for a, b in _close_pairs(keys[few], prints[few], most_bits):
+            yield few[a], few[b]
+        for start, size in zip(starts[sizes > MANY], sizes[sizes > MANY], strict=True):
+            for a, b in _close_pairs_of_many(prints[start:start + size], most_bits):
+                yield start + a, start + b
+
     def link(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         nodes, at = np.unique(prints, return_inverse=True)
-        unsigned = prints.view(np.uint64)
         root = np.arange(len(nodes))
-        first, step = np.arange(len(keys)), 0
-        while len(first):
-            step += 1
-            first = first[first + step < len(keys)]
-            first = first[keys[first] == keys[first + step]]
-            close = np.bitwise_count(unsigned[first] ^ unsigned[first + step]) <= most_bits
-            a, b = root[at[first[close]]], root[at[first[close] + step]]
+        for a, b in pairs(keys, prints.view(np.uint64)):
+            a, b = root[at[a]], root[at[b]]
             if (a != b).any():
                 root = forest(len(nodes), np.concatenate([np.arange(len(nodes)), a]),
                               np.concatenate([root, b]))

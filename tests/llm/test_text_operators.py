@@ -134,6 +134,22 @@ def test_links_equal_all_pairs(spark, most_bits):
     assert (want == got).all()
 
 
+@pytest.mark.parametrize("most_bits", [2, 3, 5])
+def test_links_under_one_large_key_equal_all_pairs(most_bits):
+    rng = np.random.default_rng(most_bits)
+    near = rng.integers(0, 1 << 32, 2000)
+    for _ in range(most_bits + 1):
+        near = np.append(near, near[:800] ^ (1 << rng.integers(0, 32, 800)))
+    prints = np.unique(near + (5 << 32))
+    assert len(prints) > simhash.MANY
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(prints), np.int64)), pa.array(prints)], ["key", "f"])
+    edges = pa.Table.from_batches(simhash._links([batch], most_bits)).to_pandas()
+    close = [np.flatnonzero(np.bitwise_count(prints ^ p) <= most_bits) for p in prints]
+    want = components.forest(len(prints), np.repeat(np.arange(len(prints)), [len(c) for c in close]), np.concatenate(close))
+    got = components.forest(len(prints), np.searchsorted(prints, edges.a), np.searchsorted(prints, edges.b))
+    assert (want == got).all()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.component for r in
