@@ -66,13 +66,14 @@ def _band() -> Column:
 class Bands:
     """How each band of vectors is filed and searched; arrays have one entry per band.
 
-    Few vectors leave buckets thin, so more of them are looked into. A band of at most
-    ``LEAST_CANDIDATES`` vectors is one bucket and compared whole.
+    Few vectors leave buckets thin, so more of them are looked into. A small band is one bucket
+    where every bucket would be looked into, and beside a larger band, as sending each query to
+    many thin buckets costs more than comparing it with ``LEAST_CANDIDATES`` vectors.
     """
 
     def __init__(self, numbers: list[int], counts: list[int], queries: int, width: int, tables: int, probes: int):
         self.numbers, counts = np.array(numbers), np.array(counts)
-        whole = counts <= LEAST_CANDIDATES
+        whole = (counts * tables <= LEAST_CANDIDATES) | ((counts <= LEAST_CANDIDATES) & (counts < counts.max()))
         buckets = 2 << max(1, (width - 1).bit_length())
         self.tables = np.where(whole, 1, tables)
         self.buckets = np.where(whole, 1, buckets)
