@@ -104,3 +104,10 @@ def test_streamed_lines_keep_one_per_signature(spark, folder):
     streamed = q.stream_transaction_dedup(spark, folder)
     stored = q.map_transactions(spark, folder).select(*streamed.columns)
     assert streamed.count() == stored.count() and streamed.exceptAll(stored).count() == 0
+
+
+def test_rebuilt_month_equals_the_loaded_one(spark, folder):
+    fact = q.fact_transactions(spark, folder)
+    before, rows = {r.row_sig: r for r in fact.filter("txn_month = '2024-05'").collect()}, fact.count()
+    assert {r.row_sig: r for r in q.fact_month_rebuild(spark, folder).collect()} == before
+    assert q.warehouse(spark, folder).table("one", "fct_transactions").count() == rows
