@@ -81,6 +81,13 @@ def test_survive_matches_brute_force_with_hot_key(spark):
     assert got == want
 
 
+def test_survive_shuffles_rows_once(spark):
+    df = spark.range(100).selectExpr("id % 7 as k", "id as n")
+    plan = survive(df, ["k"], [F.col("n").desc()], order_names=["n"])._jdf.queryExecution().executedPlan().toString()
+    # the winner of each task is picked before the only shuffle
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("WindowGroupLimit") == 2
+
+
 def test_row_numbers_follow_stored_order_per_file(spark, tmp_path):
     # Files interleave in storage; each row's number counts only earlier rows of its file.
     stored = [("f1" if i % 3 else "f2", i) for i in range(100)]
