@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import queries as q
-from strata.plans.warehouse import DIM_TABLES, NF_TABLES, replace_months, write_months
+from strata.plans.warehouse import DIM_TABLES, NF_TABLES, Warehouse, replace_months, write_months
 from strata.retail import star
 
 
@@ -111,3 +111,13 @@ def test_rebuilt_month_equals_the_loaded_one(spark, folder):
     before, rows = {r.row_sig: r for r in fact.filter("txn_month = '2024-05'").collect()}, fact.count()
     assert {r.row_sig: r for r in q.fact_month_rebuild(spark, folder).collect()} == before
     assert q.warehouse(spark, folder).table("one", "fct_transactions").count() == rows
+
+
+def test_a_table_is_built_without_those_it_does_not_need(spark, folder, tmp_path):
+    wh = Warehouse(spark, folder, root=str(tmp_path))
+    wh.ensure("one", "nf_stores")
+    built = {t for t in NF_TABLES if wh.is_written("one", t)}
+    assert built == {"nf_states", "nf_cities", "nf_addresses", "nf_stores"}
+    assert not wh.is_written("one", "mapping_transactions")
+    stores, whole = wh.table("one", "nf_stores"), q.nf_stores(spark, folder)
+    assert stores.count() == whole.count() and stores.exceptAll(whole).count() == 0
