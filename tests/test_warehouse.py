@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.plans import queries as q
 from strata.plans.warehouse import DIM_TABLES, NF_TABLES, Warehouse, replace_months, write_months
 from strata.retail import star
+from strata.retail.normalized import load_transactions
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,17 @@ def test_a_table_is_built_without_those_it_does_not_need(spark, folder, tmp_path
     assert not wh.is_written("one", "mapping_transactions")
     stores, whole = wh.table("one", "nf_stores"), q.nf_stores(spark, folder)
     assert stores.count() == whole.count() and stores.exceptAll(whole).count() == 0
+
+
+def test_lines_stay_where_they_are_for_small_dimensions(spark, folder):
+    wh = q.warehouse(spark, folder)
+    wh.load("one")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nf, dims = ({t: wh.table("one", t) for t in tables} for tables in (NF_TABLES, DIM_TABLES))
+        lines = wh.added("one", "mapping_transactions")
+        for rows in (load_transactions(lines, nf, wh.run_ts), star.fact_rows(nf, dims, wh.run_ts)):
+            assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
