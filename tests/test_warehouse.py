@@ -136,3 +136,13 @@ def test_lines_stay_where_they_are_for_small_dimensions(spark, folder):
             assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_only_channels_that_a_table_reads_are_landed(spark, folder, tmp_path):
+    wh = Warehouse(spark, folder, root=str(tmp_path))
+    wh.ensure("b2", "nf_employees_scd")
+    assert wh.store.is_written("ingest/clean_offline") and not wh.store.is_written("ingest/raw_online")
+    versions, whole = wh.table("b2", "nf_employees_scd"), q.warehouse(spark, folder)
+    whole.ensure("b2", "nf_employees_scd")
+    whole = whole.table("b2", "nf_employees_scd")
+    assert versions.count() == whole.count() and versions.exceptAll(whole).count() == 0
