@@ -1,6 +1,7 @@
 """Properties of a warehouse built end to end from the smallest data folder."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,16 @@ def test_only_channels_that_a_table_reads_are_landed(spark, folder, tmp_path):
     whole.ensure("b2", "nf_employees_scd")
     whole = whole.table("b2", "nf_employees_scd")
     assert versions.count() == whole.count() and versions.exceptAll(whole).count() == 0
+
+
+def test_shuffle_files_go_when_a_table_is_written(spark, folder, tmp_path):
+    def shuffled():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in re.findall(r"shuffle_\d+_\d+_\d+\.data", files.mkString(" "))}
+
+    store, before = Warehouse(spark, folder, root=str(tmp_path)).store, shuffled()
+    store.write("numbers", spark.range(1000).repartition(4, "id"))
+    until = time.time() + 20  # they are removed in the background
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
