@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import clean_column
 from strata.functions.keys import composite_key, utc_time_text
 from strata.operators.calendar import calendar_days
-from strata.operators.merge import assign_ids, scd1, scd2, survive
+from strata.operators.merge import assign_ids, lookup, scd1, scd2, split_repeated, survive
 from strata.sources.feeds import with_row_numbers
 from strata.sources.positions import PositionLedger
 from strata.sources.store import TableStore
@@ -169,3 +169,17 @@ def test_scd1_keeps_id_and_moves_update_time_only_on_change(spark):
     assert (out["x"].id, out["x"].update_dt, out["x"]._action) == (1, LOW, "keep")
     assert (out["y"].id, out["y"].a, out["y"].update_dt, out["y"]._action) == (2, "q", RUN, "update")
     assert (out["z"].id, out["z"]._action) == (3, "insert")
+
+
+def test_rows_alone_with_their_key_are_split_off(spark):
+    rows = spark.range(3000).selectExpr("cast(if(id < 20, id % 10, id) as string) as key", "id")
+    single, repeated = split_repeated(rows, "key")
+    assert single.unionByName(repeated).exceptAll(rows).count() == 0 and single.count() + repeated.count() == 3000
+    assert repeated.filter("id < 20").count() == 20 and repeated.count() < 100
+
+
+def test_rows_without_a_key_stay_apart_in_a_lookup(spark):
+    rows = spark.createDataFrame([("a", 1), ("n.a.", 2), (None, 3), ("b", 4)], "key string, line int")
+    found = lookup(rows, spark.createDataFrame([("a", 7)], "key string, id long"), "key", "key", "id", "found",
+                   sentinels=["n.a."], apart=True)
+    assert {r.line: r.found for r in found.collect()} == {1: 7, 2: -1, 3: -1, 4: -1}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import queries as q
 from strata.plans.warehouse import DIM_TABLES, NF_TABLES, Warehouse, replace_months, write_months
-from strata.retail import star
+from strata.retail import normalized, star
 from strata.retail.normalized import load_transactions
 
 
@@ -139,6 +139,15 @@ def test_lines_stay_where_they_are_for_small_dimensions(spark, folder):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_sale_lines_are_the_same_with_large_tables(spark, folder, monkeypatch):
+    wh = q.warehouse(spark, folder)
+    wh.load("one")
+    monkeypatch.setattr(normalized, "few_members", lambda tables: {"nf_stores"})
+    lines = load_transactions(wh.added("one", "mapping_transactions"), {t: wh.table("one", t) for t in NF_TABLES}, wh.run_ts)
+    stored = wh.table("one", "nf_transactions").select(*normalized.COLUMNS["nf_transactions"])
+    assert lines.count() == stored.count() and lines.select(*stored.columns).exceptAll(stored).count() == 0
+
+
 def test_only_channels_that_a_table_reads_are_landed(spark, folder, tmp_path):
     wh = Warehouse(spark, folder, root=str(tmp_path))
     wh.ensure("b2", "nf_employees_scd")
