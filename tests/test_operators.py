@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import clean_column
 from strata.functions.keys import composite_key, utc_time_text
 from strata.operators.calendar import calendar_days
-from strata.operators.merge import assign_ids, lookup, scd1, scd2, split_repeated, survive
+from strata.operators.merge import assign_ids, id_in_ranges, id_ranges, lookup, scd1, scd2, split_repeated, survive
 from strata.sources.feeds import with_row_numbers
 from strata.sources.positions import PositionLedger
 from strata.sources.store import TableStore
@@ -171,6 +171,18 @@ def test_scd1_keeps_id_and_moves_update_time_only_on_change(spark):
     assert (out["z"].id, out["z"]._action) == (3, "insert")
 
 
+def test_ids_follow_from_keys_by_ranges(spark):
+    ids = [(k, k + 5) for k in range(1, 50)] + [(k, k + 9) for k in range(60, 80)]
+    members = spark.createDataFrame(ids, "key long, id long")
+    gap, none = members.filter("key <> 7"), members.filter("key < 0")
+    found = id_ranges({"members": (members, "key", "id"), "gap": (gap, "key", "id"), "none": (none, "key", "id"),
+                       "many": (members.selectExpr("key", "2 * key as id"), "key", "id")})
+    assert set(found) == {"members", "none"} and found["none"] == []
+    keys = spark.createDataFrame([(k,) for k in (None, *range(-1, 90))], "key long")
+    rows = keys.select("key", id_in_ranges(F.col("key"), found["members"]).alias("id")).collect()
+    assert {r.key: r.id for r in rows} == {k: dict(ids).get(k, -1) for k in (None, *range(-1, 90))}
+
+
 def test_rows_alone_with_their_key_are_split_off(spark):
     rows = spark.range(3000).selectExpr("cast(if(id < 20, id % 10, id) as string) as key", "id")
     single, repeated = split_repeated(rows, "key")

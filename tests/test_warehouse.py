@@ -139,6 +139,19 @@ def test_lines_stay_where_they_are_for_small_dimensions(spark, folder):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_fact_lines_stay_where_they_are_for_large_dimensions(spark, folder, monkeypatch):
+    wh = q.warehouse(spark, folder)
+    wh.load("one")
+    nf, dims = ({t: wh.table("one", t) for t in tables} for tables in (NF_TABLES, DIM_TABLES))
+    usual = star.few_members
+    # customers and products count as too many to send to every task
+    monkeypatch.setattr(star, "few_members", lambda tables: usual(tables) - {"dim_customers", "dim_products"})
+    rows = star.fact_rows(nf, dims, wh.run_ts)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "REBALANCE" not in plan
+    assert rows.exceptAll(wh.table("one", "fct_transactions")).count() == 0
+
+
 def test_sale_lines_are_the_same_with_large_tables(spark, folder, monkeypatch):
     wh = q.warehouse(spark, folder)
     wh.load("one")
