@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.merge import few_members
+
 
 def _set(c: str):
     return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
@@ -19,14 +21,23 @@ def employee_scope(versions: DataFrame, sessions: DataFrame, own_col: str,
                    positions_col: str, key: str = "employee_src_id",
                    position: str = "employee_position") -> DataFrame:
     """(scope_id, version columns) for versions that are the session's own, or whose
-    position is in the session's comma-separated list (split without trimming)."""
-    own = sessions.filter(_set(own_col)).select("scope_id", F.col(own_col).alias(key))
-    by_own = own.join(versions, key)
+    position is in the session's comma-separated list (split without trimming).
+
+    There are few positions and many rows for each, so sessions are dealt out by their id and the
+    versions sent to them, if they are few. Rows are told apart before they multiply.
+    """
+    versions = versions.distinct()
+    own = sessions.filter(_set(own_col)).select("scope_id", F.col(own_col).alias(key)).distinct()
     allowed = sessions.filter(_set(positions_col)).select(
         "scope_id", F.explode(F.split(F.col(positions_col), ",")).alias(position)).distinct()
-    by_pos = allowed.join(versions, position)
+    listed = allowed.select(F.col("scope_id").alias("_scope"), F.col(position).alias("_position"))
+    by_own = own.join(versions, key).join(
+        listed, F.col("scope_id").eqNullSafe(F.col("_scope")) & (F.col(position) == F.col("_position")), "left_anti")
+    tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = few_members({"versions": versions})
+    by_pos = allowed.repartition(tasks, "scope_id").join(F.broadcast(versions) if few else versions, position)
     cols = ["scope_id", *versions.columns]
-    return by_own.select(*cols).unionByName(by_pos.select(*cols)).distinct()
+    return by_own.select(*cols).unionByName(by_pos.select(*cols))
 
 
 def customer_scope(customers: DataFrame, sessions: DataFrame, nk_col: str,

@@ -9,6 +9,7 @@ from strata.functions.cleanse import clean_column
 from strata.functions.keys import composite_key, utc_time_text
 from strata.operators.calendar import calendar_days
 from strata.operators.merge import assign_ids, id_in_ranges, id_ranges, lookup, scd1, scd2, split_repeated, survive
+from strata.operators.scope import employee_scope
 from strata.sources.feeds import with_row_numbers
 from strata.sources.positions import PositionLedger
 from strata.sources.store import TableStore
@@ -171,6 +172,17 @@ def test_scd1_keeps_id_and_moves_update_time_only_on_change(spark):
     assert (out["z"].id, out["z"]._action) == (3, "insert")
 
 
+def test_sessions_of_one_position_are_spread_over_tasks(spark):
+    versions = spark.createDataFrame([(f"e{i}", "clerk" if i else None) for i in range(3)] * 2,
+                                     "employee_src_id string, employee_position string")
+    sessions = spark.createDataFrame([(i, "e1", "clerk,clerk") for i in range(40)] + [(40, "e0", ""), (41, "e2", None)],
+                                     "scope_id long, own string, positions string")
+    seen = employee_scope(versions, sessions, "own", "positions")
+    pairs = sorted((r.scope_id, r.employee_src_id) for r in seen.collect())
+    assert pairs == [(i, e) for i in range(40) for e in ("e1", "e2")] + [(40, "e0"), (41, "e2")]
+    assert seen.filter("scope_id < 40").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_ids_follow_from_keys_by_ranges(spark):
     ids = [(k, k + 5) for k in range(1, 50)] + [(k, k + 9) for k in range(60, 80)]
     members = spark.createDataFrame(ids, "key long, id long")
