@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import clean_column
 from strata.functions.keys import composite_key, utc_time_text
 from strata.operators.calendar import calendar_days
+from strata.operators import profile
 from strata.operators.merge import assign_ids, id_in_ranges, id_ranges, lookup, scd1, scd2, split_repeated, survive
 from strata.operators.scope import employee_scope
 from strata.sources.feeds import with_row_numbers
@@ -207,3 +208,11 @@ def test_rows_without_a_key_stay_apart_in_a_lookup(spark):
     found = lookup(rows, spark.createDataFrame([("a", 7)], "key string, id long"), "key", "key", "id", "found",
                    sentinels=["n.a."], apart=True)
     assert {r.line: r.found for r in found.collect()} == {1: 7, 2: -1, 3: -1, 4: -1}
+
+
+def test_top_repeated_counts_values_of_listed_keys_only(spark):
+    rows = spark.createDataFrame([("s", "a", "x"), ("s", "a", "y"), ("s", "b", "x"), ("s", "b", None), ("s", "c", "x"),
+                                  ("t", "c", None)], "channel string, sale string, product string")
+    top = profile.top_repeated(rows, "channel", "sale", {"products": "product"}, 2)
+    assert sorted((r.channel, r["rank"], r.sale, r.lines, r.products) for r in top.collect()) == [
+        ("s", 1, "a", 2, 2), ("s", 2, "b", 2, 1), ("t", 1, "c", 1, 0)]
