@@ -210,6 +210,15 @@ def test_rows_without_a_key_stay_apart_in_a_lookup(spark):
     assert {r.line: r.found for r in found.collect()} == {1: 7, 2: -1, 3: -1, 4: -1}
 
 
+def test_profiles_expand_no_rows_to_tell_values_apart(spark):
+    rows = spark.createDataFrame([("s", "a", "x", None), ("s", "a", "y", None), ("s", "b", "x", "p"), ("s", "b", None, "q"),
+                                  ("s", "c", "x", "p")], "channel string, sale string, product string, promotion string")
+    grain = profile.grain_signals(rows, "channel", "sale", {"products": "product", "promotions": "promotion", "stores": None})
+    assert tuple(grain.first()) == ("s", 3, 2, 1, 1, None)
+    assert "Expand" not in grain._jdf.queryExecution().executedPlan().toString()
+    assert tuple(profile.multi_valued(rows, "sale", "product").first()) == (3, 1)
+
+
 def test_top_repeated_counts_values_of_listed_keys_only(spark):
     rows = spark.createDataFrame([("s", "a", "x"), ("s", "a", "y"), ("s", "b", "x"), ("s", "b", None), ("s", "c", "x"),
                                   ("t", "c", None)], "channel string, sale string, product string")
