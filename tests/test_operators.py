@@ -2,6 +2,8 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from strata.operators.merge import assign_ids, id_in_ranges, id_ranges, lookup,
 from strata.operators.scope import employee_scope
 from strata.sources.feeds import with_row_numbers
 from strata.sources.positions import PositionLedger
-from strata.sources.store import TableStore
+from strata.sources.store import TableStore, checkpoint_folder
 
 T = dt.datetime
 
@@ -69,6 +71,18 @@ def test_assign_ids_is_rank_above_base(spark):
     assert tuple(out) == (11, 510)
 
 
+def test_numbered_rows_take_little_space(spark):
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    folder = Path(urlparse(checkpoint_folder(spark)).path)
+    before = stored()
+    df = spark.range(50_000).withColumn("text", F.lit("the same long text " * 10))
+    out = assign_ids(df, ["id"], "number")
+    assert out.filter("number = id + 1").count() == 50_000
+    assert stored() - before < 1_000_000
+
+
 def test_survive_matches_brute_force_with_hot_key(spark):
     # One key holds most rows; ties on the ordering are broken by the other columns.
     rows = [("hot", i % 13, f"v{i % 7}") for i in range(400)] + [("cold", 1, "z"), ("cold", 1, "a")]
