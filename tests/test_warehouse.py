@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.plans import queries as q
 from strata.plans.warehouse import DIM_TABLES, NF_TABLES, Warehouse, replace_months, write_months
 from strata.retail import normalized, star
+from strata.retail.clean import clean_rows
 from strata.retail.normalized import load_transactions
 
 
@@ -171,6 +172,14 @@ def test_only_channels_that_a_table_reads_are_landed(spark, folder, tmp_path):
     assert versions.count() == whole.count() and versions.exceptAll(whole).count() == 0
 
 
+def test_clean_rows_need_no_stored_raw_rows(spark, folder, tmp_path):
+    wh = Warehouse(spark, folder, root=str(tmp_path))
+    direct = wh.clean("online")
+    assert not wh.store.is_written("ingest/raw_online")
+    landed = clean_rows(wh.raw("online"), "online")
+    assert direct.count() == landed.count() and direct.exceptAll(landed).count() == 0
+
+
 def test_shuffle_files_go_when_a_table_is_written(spark, folder, tmp_path):
     def shuffled():
         files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
