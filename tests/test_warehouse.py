@@ -180,6 +180,12 @@ def test_clean_rows_need_no_stored_raw_rows(spark, folder, tmp_path):
     assert direct.count() == landed.count() and direct.exceptAll(landed).count() == 0
 
 
+def test_stream_keeps_only_what_it_returns(spark, folder):
+    streamed = q.stream_transaction_dedup(spark, folder)
+    updates = q.warehouse(spark, folder).store.read("stream_dedup/updates")
+    assert set(updates.columns) == {*streamed.columns, "epoch"}
+
+
 def test_shuffle_files_go_when_a_table_is_written(spark, folder, tmp_path):
     def shuffled():
         files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
