@@ -85,13 +85,17 @@ def test_replayed_increment_changes_nothing(spark, folder):
         assert before.count() == after.count() and after.exceptAll(before).count() == 0
 
 
-def test_sales_are_read_by_month(spark, folder):
-    plan = q.recent_transactions(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*txn_month[^\]]* >= 2024-06", plan)
+def test_sales_are_read_by_month(spark, folder, capsys):
+    def plan(df):
+        df.explain("formatted")  # the only form that never cuts filters off
+        return capsys.readouterr().out
+
+    assert re.search(r"PartitionFilters: \[[^\]]*txn_month[^\]]* >= 2024-06", plan(q.recent_transactions(spark, folder)))
     wh = q.warehouse(spark, folder)
+    wh.load("one")
     rows = star.fact_rows({t: wh.table("one", t) for t in NF_TABLES}, {t: wh.table("one", t) for t in DIM_TABLES},
                           wh.run_ts, ["2024-05"])
-    assert re.search(r"PartitionFilters: \[[^\]]*txn_month[^\]]* = 2024-05", rows._jdf.queryExecution().executedPlan().toString())
+    assert re.search(r"PartitionFilters: \[[^\]]*txn_month[^\]]* = 2024-05", plan(rows))
     months = {r.txn_month for r in rows.select("txn_month").distinct().collect()}
     assert months == {"2024-05"}
 
